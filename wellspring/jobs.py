@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspring.plans import access, first_visits
+from wellspring.plans import access, backlog_reports, first_visits, projects
 from wellspring.session import workspace
 from wellspring.sources.tables import Survey
 
@@ -99,3 +99,90 @@ def province_mix_by_location_type(spark: SparkSession, data_dir: str) -> DataFra
 
 def quarterly_province_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.quarterly_province_mix(_survey(spark, data_dir))
+
+
+# Recommendations and the project table.
+
+def sources_to_improve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projects.sources_to_improve(_survey(spark, data_dir))
+
+
+def recommend_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projects.recommend_improvement(_survey(spark, data_dir))
+
+
+def project_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every recommendation to a project table continuing the stored project IDs."""
+    root = workspace(spark, "project_backlog")
+    return projects.project_backlog(_survey(spark, data_dir), f"{root}/projects", f"{root}/quarantine")
+
+
+def refresh_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append recommendations the stored project table does not hold yet."""
+    survey = _survey(spark, data_dir)
+    root = workspace(spark, "refresh_backlog")
+    return projects.refresh_backlog(survey, survey.projects, f"{root}/projects", f"{root}/quarantine")
+
+
+def record_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    root = workspace(spark, "record_progress")
+    return projects.record_progress(survey.projects, survey.reports, f"{root}/projects", f"{root}/quarantine")
+
+
+def rejected_progress_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return projects.rejected_progress_reports(survey.projects, survey.reports)
+
+
+# Backlog reports.
+
+def uv_filter_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backlog_reports.uv_filter_projects(_survey(spark, data_dir).projects)
+
+
+def uv_filter_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backlog_reports.uv_filter_count(_survey(spark, data_dir).projects)
+
+
+def drill_projects_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backlog_reports.drill_projects_by_province(_survey(spark, data_dir).projects)
+
+
+def improvement_cost(
+    spark: SparkSession, data_dir: str, action: str = "Diagnose local infrastructure", unit_cost: int = 350
+) -> DataFrame:
+    return backlog_reports.improvement_cost(_survey(spark, data_dir).projects, action, unit_cost)
+
+
+def total_upgrade_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return backlog_reports.total_upgrade_cost(survey.projects, survey.prices)
+
+
+def rank_drill_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return backlog_reports.rank_drill_projects(survey.projects, survey.sources)
+
+
+def cost_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return backlog_reports.cost_by_province(survey.projects, survey.prices)
+
+
+def taps_to_install(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backlog_reports.taps_to_install(_survey(spark, data_dir).projects)
+
+
+def backlog_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backlog_reports.backlog_status_summary(_survey(spark, data_dir).projects)
+
+
+def completions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backlog_reports.completions_by_month(_survey(spark, data_dir).projects)
+
+
+def province_programme_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    shares = access.to_shares(access.group_sums(survey, access.PROVINCE), access.PROVINCE, access.TYPES)
+    return backlog_reports.province_programme_summary(shares, survey.projects, survey.prices)

@@ -133,18 +133,15 @@ def cascade_update(child: DataFrame, mapping: DataFrame, key: str, new_key: str)
     )
 
 
-def split_by_rules(df: DataFrame, rules: Sequence[tuple[str, Column]], reason_col: str = "reason"):
-    """Tag each row with the first rule it breaks; return (valid rows, rejected rows with reason).
+def first_broken_rule(rules: Sequence[tuple[str, Column]]) -> Column:
+    """The name of the first rule a row breaks, else NULL.
 
-    Each rule is (reason, condition that is true when the row breaks it).
-    The caller should checkpoint or write the tagged rows once before
-    reading both parts, so the rules run in one pass.
+    Each rule is (name, condition that is true when the row breaks it); a
+    NULL condition counts as not broken. Tag once, keep the tagged rows
+    (checkpoint or write), then split valid from rejected rows.
     """
     reason = None
     for name, broken in rules:
         cond = F.coalesce(broken, F.lit(False))
         reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
-    tagged = df.withColumn(reason_col, reason)
-    valid = tagged.where(F.col(reason_col).isNull()).drop(reason_col)
-    rejected = tagged.where(F.col(reason_col).isNotNull())
-    return valid, rejected
+    return reason
