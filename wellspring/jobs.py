@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspring.plans import access, backlog_reports, first_visits, projects
+from wellspring.plans import access, backlog_reports, first_visits, projects, source_changes, survey_quality
 from wellspring.session import workspace
-from wellspring.sources.tables import Survey
+from wellspring.sources.tables import Survey, write_table
 
 
 def _survey(spark: SparkSession, data_dir: str) -> Survey:
@@ -186,3 +186,99 @@ def province_programme_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = _survey(spark, data_dir)
     shares = access.to_shares(access.group_sums(survey, access.PROVINCE), access.PROVINCE, access.TYPES)
     return backlog_reports.province_programme_summary(shares, survey.projects, survey.prices)
+
+
+# Checks and diagnostics.
+
+def check_project_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.check_project_keys(_survey(spark, data_dir).projects)
+
+
+def check_project_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.check_project_not_null(_survey(spark, data_dir).projects)
+
+
+def check_project_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.check_project_status(_survey(spark, data_dir).projects)
+
+
+def check_project_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.check_project_widths(_survey(spark, data_dir).projects)
+
+
+def check_project_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return survey_quality.check_project_sources(survey.projects, survey.sources)
+
+
+def check_visit_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.check_visit_references(_survey(spark, data_dir).visits)
+
+
+def orphan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.orphan_visits(_survey(spark, data_dir))
+
+
+def duplicate_first_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.duplicate_first_visits(_survey(spark, data_dir).visits)
+
+
+def source_visit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return survey_quality.source_visit_history(survey.sources, survey.visits)
+
+
+def location_visit_lookup(spark: SparkSession, data_dir: str, location_id: str = "TaLe999999999") -> DataFrame:
+    return survey_quality.location_visit_lookup(_survey(spark, data_dir), location_id)
+
+
+def busiest_locations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return survey_quality.busiest_locations(_survey(spark, data_dir), k)
+
+
+def shared_tap_queue_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.shared_tap_queue_blocks(_survey(spark, data_dir))
+
+
+def latest_pollution_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.latest_pollution_result(_survey(spark, data_dir).pollution)
+
+
+def untested_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.untested_wells(_survey(spark, data_dir))
+
+
+def well_contamination_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.well_contamination_by_town(_survey(spark, data_dir))
+
+
+def people_needing_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.people_needing_improvement(_survey(spark, data_dir))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.label_variants(_survey(spark, data_dir))
+
+
+def town_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_quality.town_name_variants(_survey(spark, data_dir).locations)
+
+
+# Source changes.
+
+def retire_source_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the projects of retired sources; the changed table goes to a new location."""
+    survey = _survey(spark, data_dir)
+    changed = source_changes.retire_source_projects(survey.projects, survey.changes)
+    return write_table(changed, workspace(spark, "retire_source_projects") + "/projects")
+
+
+def rename_source_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry renamed source IDs into the projects; the changed table goes to a new location."""
+    survey = _survey(spark, data_dir)
+    changed = source_changes.rename_source_projects(survey.projects, survey.changes)
+    return write_table(changed, workspace(spark, "rename_source_projects") + "/projects")
+
+
+def resolve_source_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_changes.resolve_source_id_chains(_survey(spark, data_dir).changes)

@@ -116,12 +116,12 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, parent_key:
     """Child rows whose non-NULL key matches no parent row exactly."""
     pk = parent_key or key
     parents = parent.select(F.col(pk).alias(key))
-    return child.where(F.col(key).isNotNull()).join(parents, key, "left_anti")
+    return child.where(F.col(key).isNotNull()).join(parents, key, "left_anti").select(*child.columns)
 
 
 def cascade_delete(child: DataFrame, deleted: DataFrame, key: str) -> DataFrame:
     """Drop child rows whose key is among the deleted parent keys."""
-    return child.join(deleted.select(key), key, "left_anti")
+    return child.join(deleted.select(key), key, "left_anti").select(*child.columns)
 
 
 def cascade_update(child: DataFrame, mapping: DataFrame, key: str, new_key: str) -> DataFrame:
