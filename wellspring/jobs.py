@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellspring.plans import access, backlog_reports, first_visits, projects, source_changes, survey_quality
 from wellspring.session import workspace
-from wellspring.sources.tables import Survey, write_table
+from wellspring.sources import loaders
+from wellspring.sources.tables import Survey, read_table, table_path, write_table
 
 
 def _survey(spark: SparkSession, data_dir: str) -> Survey:
@@ -282,3 +283,42 @@ def rename_source_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_source_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_changes.resolve_source_id_chains(_survey(spark, data_dir).changes)
+
+
+# Loaders.
+
+def load_survey_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = workspace(spark, "load_survey_locations")
+    return loaders.load_survey_locations(
+        spark, table_path(data_dir, "survey_locations"), f"{root}/survey_locations", f"{root}/quarantine"
+    )
+
+
+def load_water_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = workspace(spark, "load_water_sources")
+    return loaders.load_water_sources(
+        spark, table_path(data_dir, "water_sources"), f"{root}/water_sources", f"{root}/quarantine"
+    )
+
+
+def load_survey_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = workspace(spark, "load_survey_visits")
+    return loaders.load_survey_visits(
+        spark,
+        table_path(data_dir, "survey_visits"),
+        read_table(spark, data_dir, "survey_locations"),
+        read_table(spark, data_dir, "water_sources"),
+        f"{root}/survey_visits",
+        f"{root}/quarantine",
+    )
+
+
+def load_well_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = workspace(spark, "load_well_pollution")
+    return loaders.load_well_pollution(
+        spark,
+        table_path(data_dir, "well_pollution"),
+        read_table(spark, data_dir, "water_sources"),
+        f"{root}/well_pollution",
+        f"{root}/quarantine",
+    )
