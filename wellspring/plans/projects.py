@@ -317,3 +317,8 @@ FROM (SELECT DISTINCT * FROM progress_reports)
 """
 REJECTED_PROGRESS_REPORTS_SQL = f"SELECT * FROM ({_REPORT_REASONS_SQL}) WHERE reason IS NOT NULL"
 
+
+FIRST_RECOMMENDATIONS_SQL = f"""
+SELECT source_id, {_ACTION} AS improvement, min(record_id) AS first_record_id
+FROM ({_CANDIDATES}) GROUP BY 1, 2
+"""

@@ -35,6 +35,13 @@ class Survey:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def with_visits(self, visits: DataFrame) -> "Survey":
+        """The same survey with another visit table (such as one micro-batch of visits)."""
+        other = Survey(self.spark, self.data_dir)
+        other._cache.update({k: v for k, v in self._cache.items() if k != "_crowded"})
+        other._cache["survey_visits"] = visits
+        return other
+
     @property
     def locations(self) -> DataFrame:
         return self.table("survey_locations")
