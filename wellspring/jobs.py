@@ -10,7 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspring.plans import access, backlog_reports, first_visits, projects, source_changes, survey_quality
+from wellspring.plans import (
+    access,
+    approximate,
+    backlog_reports,
+    first_visits,
+    models,
+    projects,
+    source_changes,
+    survey_quality,
+)
 from wellspring.session import workspace
 from wellspring.sources import loaders
 from wellspring.sources.tables import Survey, read_table, table_path, write_table
@@ -322,3 +331,27 @@ def load_well_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/well_pollution",
         f"{root}/quarantine",
     )
+
+
+# Approximate summaries and models.
+
+def approx_queue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_queue_quantiles(_survey(spark, data_dir))
+
+
+def approx_distinct_sources_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_sources_by_town(_survey(spark, data_dir))
+
+
+def heavy_hitter_locations(
+    spark: SparkSession, data_dir: str, fraction: float = 0.01, error: float = 0.001
+) -> DataFrame:
+    return approximate.heavy_hitter_locations(_survey(spark, data_dir), fraction, error)
+
+
+def contamination_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.contamination_risk_model(_survey(spark, data_dir))
+
+
+def people_served_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.people_served_imputation(_survey(spark, data_dir))

@@ -1,0 +1,92 @@
+"""Summaries that stay small however large or skewed the input.
+
+- ``histogram_quantiles``: exact quantiles of a small-domain integer (such
+  as queue minutes) from per-group value counts; rows are counted map-side,
+  so only (group, value, count) rows move.
+- ``frequent_items``: Misra-Gries heavy hitters in one pass. Each task keeps
+  at most k counters over its rows (pandas inside the task); only those
+  summaries are shuffled and merged, with the mergeable-summary bound: every
+  estimate is at most the true count and at least count - n/(k+1).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def histogram_quantiles(
+    counts: DataFrame, groups: Sequence[str], value: str, count: str, quantiles: dict[str, float]
+) -> DataFrame:
+    """Quantiles per group from (group, value, count) rows.
+
+    For quantile q over n rows, returns the value holding rank ceil(q × n)
+    (1-based) in the group's sorted values, and n as `n`.
+    """
+    by_group = Window.partitionBy(*groups)
+    upto = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(
+        *groups, value, count,
+        F.sum(count).over(upto).alias("_upto"),
+        F.sum(count).over(by_group).alias("n"),
+    )
+    aggs = [F.sum(count).alias("n")]
+    for name, q in quantiles.items():
+        target = F.greatest(F.ceil(F.col("n") * F.lit(q)), F.lit(1))
+        reaches = F.col("_upto") >= target
+        aggs.append(F.min(F.when(reaches, F.col(value))).alias(name))
+    return ranked.groupBy(*groups).agg(*aggs)
+
+
+def frequent_items(df: DataFrame, col: str, error: float) -> tuple[DataFrame, DataFrame]:
+    """One-pass heavy-hitter summary of `col`.
+
+    Returns (estimates, total): estimates has (col, est) with
+    true - error × n <= est <= true for every reported value, and every value
+    with true count > error × n is present; total is one row holding n.
+    """
+    k = math.ceil(1 / error)
+    key_type = df.schema[col].dataType
+
+    # Defined inside so that tasks receive the code itself and need no import of this package.
+    def _reduce(counts: pd.Series, k: int) -> pd.Series:
+        """Keep at most k counters: subtract the (k+1)-th largest count, drop the non-positive."""
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        counts = counts - cut
+        return counts[counts > 0]
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = pd.Series(dtype="int64")
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            acc = acc.add(pdf[col].value_counts(), fill_value=0)
+            if len(acc) > 2 * k:
+                acc = _reduce(acc, k)
+        acc = _reduce(acc, k)
+        yield pd.DataFrame(
+            {"key": list(acc.index), "est": acc.astype("int64").values, "is_total": [False] * len(acc)}
+        )
+        yield pd.DataFrame({"key": [None], "est": [rows], "is_total": [True]})
+
+    schema = T.StructType([
+        T.StructField("key", key_type), T.StructField("est", T.LongType()), T.StructField("is_total", T.BooleanType())
+    ])
+    parts = df.select(col).where(F.col(col).isNotNull()).mapInPandas(summarize, schema).checkpoint(eager=True)
+    total = parts.where("is_total").agg(F.sum("est").alias("n"))
+    merged = parts.where(~F.col("is_total")).groupBy("key").agg(F.sum("est").alias("est"))
+    cut_row = merged.orderBy(F.col("est").desc()).limit(k + 1).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("est").alias("_min")
+    ).first()
+    cut = cut_row["_min"] if cut_row["_c"] > k else 0
+    estimates = merged.select(F.col("key").alias(col), (F.col("est") - F.lit(cut)).alias("est")).where(
+        F.col("est") > 0
+    )
+    return estimates, total
