@@ -71,10 +71,10 @@ def frequent_items(df: DataFrame, col: str, error: float) -> tuple[DataFrame, Da
             if len(acc) > 2 * k:
                 acc = _reduce(acc, k)
         acc = _reduce(acc, k)
-        yield pd.DataFrame(
-            {"key": list(acc.index), "est": acc.astype("int64").values, "is_total": [False] * len(acc)}
-        )
-        yield pd.DataFrame({"key": [None], "est": [rows], "is_total": [True]})
+        keys = pd.Series([*acc.index, None], dtype=object)
+        ests = pd.Series([*acc.astype("int64").tolist(), rows], dtype="int64")
+        flags = pd.Series([False] * len(acc) + [True], dtype=bool)
+        yield pd.DataFrame({"key": keys, "est": ests, "is_total": flags})
 
     schema = T.StructType([
         T.StructField("key", key_type), T.StructField("est", T.LongType()), T.StructField("is_total", T.BooleanType())
