@@ -2,13 +2,12 @@
 
 A first visit is a visit record numbered 1. The visit table may deliver a
 record twice (identical copies under one record_id), so first visits are
-distinct record_ids. Visits are joined to locations and sources on their
+distinct records. Visits are joined to locations and sources on their
 exact IDs, and optionally to pollution tests, each test repeating the row.
 
-Physical plan: first visits are joined to sources on source_id and
-deduplicated on (source_id, record_id); copies of a record share their
-source, so the dedupe reuses the join's hash partitioning and the visits
-are shuffled once. The join to locations is where skew lives (one market
+Physical plan: first visits are joined to sources on source_id and then
+made distinct; the distinct keys include source_id, so the dedupe reuses
+the join's hash partitioning and the visits are shuffled once. The join to locations is where skew lives (one market
 block can be the site of a large part of all sources), so it goes through
 ``join_dimension`` with the crowded locations split off.
 """
@@ -30,19 +29,28 @@ def crowded_locations(survey: Survey) -> list:
 
 
 def first_visit_records(survey: Survey, columns=("record_id", "location_id", "source_id", "visit_count")) -> DataFrame:
-    """Distinct first-visit records (copies of a record_id count once)."""
+    """Distinct first-visit records (copies of a record_id count once).
+
+    Copies of a record are identical rows, so a keys-only ``distinct`` over
+    the selected columns (record_id among them) keeps one per record and
+    plans as a hash aggregate with map-side combine.
+    """
     cols = list(dict.fromkeys(["record_id", *columns]))
-    return survey.visits.where(F.col("visit_count") == 1).select(*cols).dropDuplicates(["record_id"])
+    return survey.visits.where(F.col("visit_count") == 1).select(*cols).distinct()
 
 
 def first_visits_with_sources(
     survey: Survey,
     visit_columns=("record_id", "location_id", "source_id", "visit_count", "time_in_queue", "time_of_record"),
 ) -> DataFrame:
-    """Distinct first-visit records joined to their water source (unknown sources dropped)."""
+    """Distinct first-visit records joined to their water source (unknown sources dropped).
+
+    The ``distinct`` comes after the join: its keys include source_id, so the
+    join's hash partitioning on source_id already satisfies it.
+    """
     cols = list(dict.fromkeys(["record_id", "location_id", "source_id", *visit_columns]))
     visits = survey.visits.where(F.col("visit_count") == 1).select(*cols)
-    return visits.join(survey.sources, "source_id").dropDuplicates(["source_id", "record_id"])
+    return visits.join(survey.sources, "source_id").distinct()
 
 
 def locate(survey: Survey, rows: DataFrame, location_columns, how: str = "inner") -> DataFrame:
