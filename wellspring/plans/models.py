@@ -72,7 +72,7 @@ def risk_pipeline() -> Pipeline:
     features = VectorAssembler(
         inputCols=["town_rate", "log_people", "queue", "province_oh", "type_oh"], outputCol="features"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, features, model])
 
 
