@@ -16,6 +16,7 @@ from wellspring import schemas
 from wellspring.functions.labels import canonical, contains_text, folded, is_label
 from wellspring.operators.joins import bounded_broadcast
 from wellspring.operators.ranking import rank_within
+from wellspring.plans.access import PROVINCE_SOURCE_MIX_SQL
 
 # The price list is a short table of actions; broadcast it only up to this size.
 PRICE_LIST_MAX_ROWS = 10_000
@@ -187,3 +188,22 @@ SELECT CAST(date_trunc('month', date_of_completion) AS DATE) AS month, improveme
 FROM backlog_projects
 WHERE lower(trim(source_status)) = 'complete' AND date_of_completion IS NOT NULL GROUP BY 1, 2
 """
+
+
+def _province_programme_sql() -> str:
+    shares = PROVINCE_SOURCE_MIX_SQL.replace("ORDER BY province_name", "")
+    return f"""
+WITH b AS (
+  SELECT p.province, count(*) AS projects,
+         count(CASE WHEN lower(trim(p.source_status)) = 'complete' THEN 1 END) AS completed,
+         coalesce(sum(c.unit_cost_usd), 0) AS cost_usd
+  FROM backlog_projects p LEFT JOIN infrastructure_cost c ON p.improvement = c.improvement
+  GROUP BY 1
+)
+SELECT s.province_name, s.river, s.well, coalesce(b.projects, 0) AS projects,
+       coalesce(b.completed, 0) AS completed, CAST(coalesce(b.cost_usd, 0) AS BIGINT) AS cost_usd
+FROM ({shares}) s LEFT JOIN b ON s.province_name = b.province
+"""
+
+
+PROVINCE_PROGRAMME_SUMMARY_SQL = _province_programme_sql()

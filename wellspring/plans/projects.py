@@ -322,3 +322,36 @@ FIRST_RECOMMENDATIONS_SQL = f"""
 SELECT source_id, {_ACTION} AS improvement, min(record_id) AS first_record_id
 FROM ({_CANDIDATES}) GROUP BY 1, 2
 """
+
+REFRESH_BACKLOG_SQL = f"""
+WITH r AS (
+  SELECT source_id, address, town_name AS town, province_name AS province,
+         type_of_water_source AS source_type, {_ACTION} AS improvement, record_id
+  FROM ({_CANDIDATES})
+), firsts AS (
+  SELECT source_id, improvement,
+         arg_min(struct_pack(address := address, town := town, province := province, source_type := source_type),
+                 record_id) AS place
+  FROM r GROUP BY source_id, improvement
+), fresh AS (
+  SELECT f.source_id, f.place.address AS address, f.place.town AS town, f.place.province AS province,
+         f.place.source_type AS source_type, f.improvement
+  FROM firsts f
+  WHERE NOT EXISTS (
+    SELECT 1 FROM backlog_projects b
+    WHERE b.source_id = f.source_id
+      AND lower(trim(b.improvement)) IS NOT DISTINCT FROM lower(trim(f.improvement)))
+), ok AS (
+  SELECT * FROM fresh
+  WHERE source_id IS NOT NULL AND length(source_id) <= 20
+    AND coalesce(length(address), 0) <= 50 AND coalesce(length(town), 0) <= 30
+    AND coalesce(length(province), 0) <= 30 AND coalesce(length(source_type), 0) <= 50
+    AND coalesce(length(improvement), 0) <= 50
+)
+SELECT (SELECT coalesce(max(project_id), 0) FROM backlog_projects)
+       + row_number() OVER (ORDER BY source_id NULLS FIRST, improvement NULLS FIRST, address NULLS FIRST,
+                                     town NULLS FIRST, province NULLS FIRST) AS project_id,
+       source_id, address, town, province, source_type, improvement,
+       'Backlog' AS source_status, CAST(NULL AS DATE) AS date_of_completion, CAST(NULL AS VARCHAR) AS comments
+FROM ok
+"""
