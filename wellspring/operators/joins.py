@@ -20,23 +20,25 @@ DEFAULT_HOT_FRACTION = 0.005
 def heavy_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> list:
     """Values of `key` held by at least `fraction` of the rows (at most 1/fraction values).
 
-    Counting uses map-side partial aggregation, so a hot key costs one row
-    per task in the shuffle. Only the bounded list reaches the driver.
+    One job: per-key counts (map-side partial aggregation, so a hot key costs
+    one row per task) are unioned with their total, which sorts first, and
+    only the top 1/fraction + 1 rows reach the driver.
     """
-    total = df.count()
-    if total == 0:
-        return []
     bound = int(1 / fraction) + 1
-    threshold = max(1, int(total * fraction))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.lit(None).cast(df.schema[key].dataType).alias(key), F.sum("_n").alias("_n"))
     rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= threshold)
-        .limit(bound)
+        counts.withColumn("_total", F.lit(False))
+        .unionByName(total.withColumn("_total", F.lit(True)))
+        .orderBy(F.col("_n").desc(), F.col("_total").desc())
+        .limit(bound + 1)
         .collect()
     )
-    return [r[0] for r in rows]
+    n = next((r["_n"] for r in rows if r["_total"]), None)
+    if not n:
+        return []
+    threshold = max(1, n * fraction)
+    return [r[key] for r in rows if not r["_total"] and r["_n"] >= threshold]
 
 
 def join_dimension(

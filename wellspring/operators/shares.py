@@ -50,6 +50,4 @@ def roll_up(sums: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
 
 def to_shares(sums: DataFrame, keys: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """Whole-number percentage of the total for each category; NULL for a 0 or NULL total."""
-    return sums.select(
-        *keys, *[rounded_percent(F.col(c), F.col(TOTAL)).alias(c) for c in categories]
-    )
+    return sums.select(*keys, *[rounded_percent(c, TOTAL).alias(c) for c in categories])

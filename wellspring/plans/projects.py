@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 from wellspring import schemas
 from wellspring.functions.labels import canonical, folded, in_labels
 from wellspring.functions.rules import improvement, needs_work
-from wellspring.operators.integrity import (
-    apply_defaults,
-    assign_ids,
-    check_max_length,
-    check_primary_key,
-    first_broken_rule,
-)
+from wellspring.operators.integrity import apply_defaults, assign_ids, first_broken_rule
 from wellspring.operators.latest import pick_per_key
 from wellspring.plans.first_visits import COMBINED_ROWS_SQL, locate, tested_first_visits
 from wellspring.sources.tables import Survey
@@ -91,24 +85,28 @@ def number_projects(rows: DataFrame, after: int, order=ID_ORDER) -> DataFrame:
 
 
 def validate_new_projects(numbered: DataFrame, after: int) -> None:
-    """Refuse to write IDs that repeat, are NULL, or overlap the table; or over-long values."""
-    if check_primary_key(numbered, "project_id").limit(1).count():
+    """Refuse to write IDs that repeat, are NULL, or overlap the table; or over-long values.
+
+    One aggregation over the numbered rows checks all of it.
+    """
+    too_long = F.lit(0)
+    for col, width in schemas.PROJECT_WIDTHS.items():
+        too_long = too_long + F.coalesce((F.char_length(col) > width).cast("int"), F.lit(0))
+    stats = numbered.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("project_id").alias("ids"),
+        F.count_distinct("project_id").alias("distinct_ids"),
+        F.min("project_id").alias("low"),
+        F.sum(too_long).alias("too_long"),
+    ).first()
+    if stats["ids"] != stats["rows"] or stats["distinct_ids"] != stats["rows"]:
         raise ValueError("new project IDs repeat or are NULL")
-    low = numbered.agg(F.min("project_id")).first()[0]
-    if low is not None and low <= after:
+    if stats["low"] is not None and stats["low"] <= after:
         raise ValueError("new project IDs overlap existing ones")
-    if check_max_length(numbered, schemas.PROJECT_WIDTHS, "project_id").limit(1).count():
+    if stats["too_long"]:
         raise ValueError("new projects have values longer than their columns allow")
 
 
-def ensure_project_table(spark, path: str) -> None:
-    """Create an empty project table at `path` unless one is there."""
-    try:
-        spark.read.schema(schemas.PROJECTS).parquet(path).limit(1).collect()
-    except Exception:
-        spark.createDataFrame([], schemas.PROJECTS).write.mode("errorifexists").parquet(path)
-
-
 def load_projects(
     candidates: DataFrame,
     existing: DataFrame,
@@ -120,16 +118,15 @@ def load_projects(
 
     Rows breaking the table's rules go to the quarantine with a reason; the
     rest are numbered after the greatest existing ID, validated, and only
-    then appended. A rejected load writes nothing to the table.
+    then appended (an append creates the table when it is absent, with its
+    schema even when no row is added). A rejected load writes nothing.
     """
-    spark = candidates.sparkSession
     tagged = candidates.withColumn("reason", first_broken_rule(project_rules())).checkpoint(eager=True)
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     rejected = tagged.where(F.col("reason").isNotNull())
     after = greatest_id(existing)
     numbered = number_projects(valid, after, order)
     validate_new_projects(numbered, after)
-    ensure_project_table(spark, table_path)
     numbered.write.mode("append").parquet(table_path)
     rejected.write.mode("append").parquet(quarantine_path)
     return numbered
