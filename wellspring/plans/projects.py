@@ -173,9 +173,12 @@ COMPLETE_WITHOUT_DATE = "complete_without_date"
 
 
 def tag_reports(projects: DataFrame, reports: DataFrame, require_completion_date: bool = False) -> DataFrame:
-    """Distinct reports, each with the first reason it cannot be applied (NULL when valid)."""
+    """Distinct reports, each with the first reason it cannot be applied (NULL when valid).
+
+    Rows sharing a report_id are identical copies, so ``distinct`` keeps one.
+    """
     known = projects.select("project_id", F.lit(True).alias("_known")).dropDuplicates(["project_id"])
-    rows = reports.dropDuplicates(["report_id"]).join(known, "project_id", "left")
+    rows = reports.distinct().join(known, "project_id", "left")
     status_ok = in_labels("source_status", schemas.STATUS_LABELS)
     reason = (
         F.when(F.col("project_id").isNull(), F.lit(MISSING_PROJECT))

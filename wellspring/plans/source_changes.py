@@ -3,7 +3,8 @@
 A project's source_id refers to a water source; when a source is retired
 its projects go, and when it is renamed its projects follow the new ID.
 Each source's last change (greatest changed_at, ties to the greatest
-change_id, copies of a change counted once) decides what happened to it.
+change_id) decides what happened to it. Rows sharing a change_id are
+identical copies and count once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from wellspring.operators.latest import pick_per_key
 
 def last_changes(changes: DataFrame) -> DataFrame:
     """One row per changed source: its last change's type and new ID."""
-    distinct = changes.dropDuplicates(["change_id"])
+    distinct = changes.distinct()
     return pick_per_key(
         distinct, ["source_id"], [F.col("changed_at"), F.col("change_id")], ["change_type", "new_source_id"]
     )

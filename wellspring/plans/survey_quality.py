@@ -1,5 +1,8 @@
 """Checks and diagnostics over the survey and project tables.
 
+Visit rows that share a record_id are identical copies, so one record is
+kept with a keys-only ``distinct`` (a hash aggregate with map-side combine).
+
 The project table's declared rules (key, required source, allowed status,
 widths, source reference) are checked table-wide; the survey tables are
 checked for repeated or conflicting records, missing first visits, orphan
@@ -69,7 +72,7 @@ def check_visit_references(visits: DataFrame) -> DataFrame:
     )
     per_source = (
         visits.select("record_id", "source_id", "visit_count")
-        .dropDuplicates(["source_id", "record_id"])
+        .distinct()
         .groupBy("source_id")
         .agg(F.count(F.lit(1)).alias("count"), F.max((F.col("visit_count") == 1).cast("int")).alias("_first"))
     )
@@ -81,7 +84,7 @@ def check_visit_references(visits: DataFrame) -> DataFrame:
 
 def orphan_visits(survey: Survey) -> DataFrame:
     """Distinct visit records whose location or source does not exist."""
-    records = survey.visits.select("record_id", "location_id", "source_id").dropDuplicates(["record_id"])
+    records = survey.visits.select("record_id", "location_id", "source_id").distinct()
     known_locations = survey.locations.select("location_id", F.lit(True).alias("_loc"))
     known_sources = survey.sources.select("source_id", F.lit(True).alias("_src"))
     flagged = join_dimension(records, known_locations, "location_id", "left", crowded_locations(survey))
@@ -105,9 +108,7 @@ def duplicate_first_visits(visits: DataFrame) -> DataFrame:
 
 
 def source_visit_history(sources: DataFrame, visits: DataFrame) -> DataFrame:
-    records = visits.select("record_id", "source_id", "time_of_record", "visit_count").dropDuplicates(
-        ["source_id", "record_id"]
-    )
+    records = visits.select("record_id", "source_id", "time_of_record", "visit_count").distinct()
     per_source = records.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.min("time_of_record").alias("first_seen"),
@@ -126,7 +127,7 @@ def source_visit_history(sources: DataFrame, visits: DataFrame) -> DataFrame:
 
 def location_visit_lookup(survey: Survey, location_id: str = "TaLe999999999") -> DataFrame:
     """Every distinct visit record at one location, with its source and the location."""
-    records = survey.visits.where(F.col("location_id") == location_id).dropDuplicates(["record_id"])
+    records = survey.visits.where(F.col("location_id") == location_id).distinct()
     place = survey.locations.where(F.col("location_id") == location_id).select(
         "location_id", "address", "province_name", "town_name"
     )
