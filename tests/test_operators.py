@@ -145,3 +145,21 @@ def test_histogram_quantiles_pick_the_ranked_value(spark):
     assert row["n"] == 501
     assert row["p50"] == ordered[math.ceil(0.5 * 501) - 1]
     assert row["p90"] == ordered[math.ceil(0.9 * 501) - 1]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from wellspring.operators.joins import heavy_keys, join_dimension
+
+    rnd = random.Random(13)
+    # Made-up facts: one key holds a third of the rows; some keys are NULL or unknown.
+    keys = ["hot"] * 400 + [rnd.choice(["a", "b", "c", "gone", None]) for _ in range(800)]
+    fact = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, k string").repartition(5)
+    dim = spark.createDataFrame([("hot", 1), ("a", 2), ("b", 3), ("c", 4)], "k string, v int")
+    hot = heavy_keys(fact, "k", 0.2)
+    assert hot == ["hot"]
+    for how in ("inner", "left"):
+        plain = sorted(tuple(r) for r in fact.join(dim, "k", how).select("i", "k", "v").collect())
+        salted = sorted(
+            tuple(r) for r in join_dimension(fact, dim, "k", how, hot, spread=7).select("i", "k", "v").collect()
+        )
+        assert salted == plain

@@ -52,13 +52,14 @@ def test_shares_aggregate_before_the_location_join(spark, data_root):
     assert any("HashAggregate" in line for line in lines[join_line + 1:])
 
 
-def test_crowded_location_is_split_off_the_shuffle_join(spark, data_root):
+def test_crowded_location_is_salted_in_one_pass(spark, data_root):
     survey = Survey(spark, f"{data_root}/sf0.01")
     hot = first_visits.crowded_locations(survey)
     assert "TaLe999999999" in hot
     assert len(hot) <= 200
     plan = formatted(first_visits.combined_rows(survey))
-    assert "Union" in plan and "BroadcastHashJoin" in plan
+    assert "_salt" in plan and "Union" not in plan
+    assert plan.count("survey_visits.parquet") == 1
 
 
 def test_top_k_is_a_bounded_sort(spark, data_root):

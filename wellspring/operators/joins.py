@@ -3,8 +3,10 @@
 A fact table joined to a dimension on a key where one value holds, say, a
 third of all rows would send all of them to one task in a shuffle join.
 Such keys are found first (there can be at most 1/fraction of them, so the
-list has a proven size bound), their few dimension rows are broadcast, and
-only the remaining rows take the shuffle join.
+list has a proven size bound). Their fact rows are then spread over many
+salt values by a hash of the row, and their few dimension rows are
+replicated once per salt value; other keys keep salt 0. The join runs on
+(key, salt) in a single pass, so the fact plan is computed once.
 """
 
 from __future__ import annotations
@@ -47,20 +49,30 @@ def join_dimension(
     key: str,
     how: str = "inner",
     hot: Sequence = (),
+    spread: int | None = None,
 ) -> DataFrame:
-    """Many-to-one join of `fact` to `dim` (unique on `key`), splitting hot keys.
+    """Many-to-one join of `fact` to `dim` (unique on `key`), salting hot keys.
 
-    Rows whose key is in `hot` join a broadcast of the matching dimension
-    rows (at most len(hot) rows); the rest use Spark's normal join choice.
+    Rows whose key is in `hot` are spread over `spread` salt values
+    (default: the session's shuffle partitions) by a hash of the whole row,
+    which is deterministic, so a recomputed task sends every row to the same
+    place. The matching dimension rows, at most len(hot) of them, are
+    replicated once per salt value; the join itself is Spark's choice.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"join_dimension supports inner and left joins, not {how}")
     if not hot:
         return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(list(hot))
-    hot_rows = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_rows = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
-    return hot_rows.unionByName(cold_rows)
+    n = spread or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_values = list(hot)
+    is_hot = F.col(key).isin(hot_values)
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(n)).cast("int")).otherwise(F.lit(0)))
+    salted_dim = dim.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
