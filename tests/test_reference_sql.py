@@ -11,7 +11,15 @@ import pytest
 from tests.compare import rows_of, sql_rows
 from tests.conftest import duck
 from wellspring import jobs
-from wellspring.plans import access, backlog_reports, first_visits, projects, source_changes, survey_quality
+from wellspring.plans import (
+    access,
+    backlog_reports,
+    first_visits,
+    projects,
+    relational,
+    source_changes,
+    survey_quality,
+)
 from wellspring.sources import loaders
 
 CASES = {
@@ -75,6 +83,17 @@ CASES = {
     "load_water_sources": loaders.LOAD_WATER_SOURCES_SQL,
     "load_survey_visits": loaders.LOAD_SURVEY_VISITS_SQL,
     "load_well_pollution": loaders.LOAD_WELL_POLLUTION_SQL,
+    "scan_table": relational.SCAN_TABLE_SQL,
+    "create_view": first_visits.COMBINED_ANALYSIS_SQL,
+    "named_subquery": relational.NAMED_SUBQUERY_SQL,
+    "create_table": relational.CREATE_TABLE_SQL,
+    "filter_equal_ci": relational.FILTER_EQUAL_CI_SQL,
+    "filter_not_equal": relational.FILTER_NOT_EQUAL_SQL,
+    "filter_threshold": relational.FILTER_THRESHOLD_SQL,
+    "filter_in": relational.FILTER_IN_SQL,
+    "conditional_sum_pivot": relational.CONDITIONAL_SUM_PIVOT_SQL,
+    "join_group_total": relational.JOIN_GROUP_TOTAL_SQL,
+    "join_composite_key": relational.JOIN_COMPOSITE_KEY_SQL,
 }
 
 

@@ -17,6 +17,7 @@ from wellspring.plans import (
     first_visits,
     models,
     projects,
+    relational,
     source_changes,
     survey_quality,
 )
@@ -355,3 +356,51 @@ def contamination_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_served_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.people_served_imputation(_survey(spark, data_dir))
+
+
+# Single relational operations over whole tables.
+
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.scan_table(_survey(spark, data_dir))
+
+
+def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.create_view(_survey(spark, data_dir))
+
+
+def named_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.named_subquery(_survey(spark, data_dir))
+
+
+def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a typed project table in a new folder and insert the recommendations."""
+    location = workspace(spark, "create_table") + "/project_progress"
+    return relational.create_project_table(_survey(spark, data_dir), location)
+
+
+def filter_equal_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.filter_equal_ci(_survey(spark, data_dir).projects)
+
+
+def filter_not_equal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.filter_not_equal(_survey(spark, data_dir).pollution)
+
+
+def filter_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.filter_threshold(_survey(spark, data_dir))
+
+
+def filter_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.filter_in(_survey(spark, data_dir).sources)
+
+
+def conditional_sum_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.conditional_sum_pivot(_survey(spark, data_dir))
+
+
+def join_group_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.join_group_total(_survey(spark, data_dir))
+
+
+def join_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.join_composite_key(_survey(spark, data_dir))

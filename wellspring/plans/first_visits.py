@@ -23,9 +23,7 @@ from wellspring.sources.tables import Survey, write_table
 
 def crowded_locations(survey: Survey) -> list:
     """Locations holding a large part of all visit records (a bounded list)."""
-    if "_crowded" not in survey._cache:
-        survey._cache["_crowded"] = heavy_keys(survey.visits.select("location_id"), "location_id")
-    return survey._cache["_crowded"]
+    return survey.memo("crowded_locations", lambda: heavy_keys(survey.visits.select("location_id"), "location_id"))
 
 
 def first_visit_records(survey: Survey, columns=("record_id", "location_id", "source_id", "visit_count")) -> DataFrame:

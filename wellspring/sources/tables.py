@@ -29,16 +29,26 @@ class Survey:
     spark: SparkSession
     data_dir: str
     _cache: dict = field(default_factory=dict, repr=False)
+    _derived: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
 
+    def memo(self, name: str, compute):
+        """A value derived from these tables, computed once per Survey (such as hot keys)."""
+        if name not in self._derived:
+            self._derived[name] = compute()
+        return self._derived[name]
+
     def with_visits(self, visits: DataFrame) -> "Survey":
-        """The same survey with another visit table (such as one micro-batch of visits)."""
+        """The same survey with another visit table (such as one micro-batch of visits).
+
+        Tables are shared; values derived from the old visits are not.
+        """
         other = Survey(self.spark, self.data_dir)
-        other._cache.update({k: v for k, v in self._cache.items() if k != "_crowded"})
+        other._cache.update(self._cache)
         other._cache["survey_visits"] = visits
         return other
 
