@@ -2,9 +2,10 @@
 
 Streams read files as they land in a folder (oldest first), a bounded
 number per micro-batch. Results that are aggregates are kept as
-*per-batch partial results*: each micro-batch writes its own folder
-``batch=<id>``, replaced whole if the batch runs again after a failure, and
-readers combine the folders. Together with the query checkpoint this gives
+*per-batch partial results*: each micro-batch writes its own unit
+``batch=<id>`` once, with a commit marker (``wellspring.sources.commits``);
+a batch that runs again after a failure is skipped if committed and
+otherwise written as a new attempt, and readers combine the committed units. Together with the query checkpoint this gives
 exactly-once results with no unbounded aggregation state; only record
 de-duplication keeps state, because a copy may arrive however late.
 """
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from wellspring.sources.commits import read_committed, write_once
+
 BATCH = "batch"
 
 
@@ -26,21 +29,17 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 
 
 def batch_folders(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch writer that replaces the folder ``batch=<id>`` under `path`."""
+    """A foreachBatch writer that writes each batch's result once under `path`."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        write_once(df, path, BATCH, batch_id)
 
     return write
 
 
 def read_batch_folders(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All per-batch results under `path` (empty, with `schema`, before the first batch)."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], full)
+    """All committed per-batch results under `path` (empty, with `schema`, before the first)."""
+    return read_committed(spark, path, schema, BATCH)
 
 
 def run_available(query: StreamingQuery) -> None:
