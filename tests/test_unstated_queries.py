@@ -56,6 +56,48 @@ def test_resolve_chains_on_made_up_changes(spark):
     assert got["A"] == ("C", 2, "current") and got["D"] == (None, 2, "retired") and got["F"][2] == "loop"
 
 
+def test_resolve_long_chains_loops_and_shared_targets(spark):
+    import datetime
+    import random
+
+    t = datetime.datetime(2023, 1, 1)
+    rows = []
+
+    def change(source, new, kind="renamed"):
+        rows.append((len(rows) + 1, source, new, kind, t))
+
+    # Made-up rename graphs: one long chain ending in a retirement, a lead-in
+    # to a five-node loop, a self-loop, fifty sources renamed into one ID,
+    # a rename without a new ID and an unknown change type.
+    for i in range(36):
+        change(f"L{i}", f"L{i + 1}")
+    change("L36", None, "retired")
+    for i in range(6):
+        change(f"T{i}", f"T{i + 1}")
+    for i in range(5):
+        change(f"R{i}", f"R{(i + 1) % 5}")
+    change("T6", "R2")
+    change("S", "S")
+    for i in range(50):
+        change(f"M{i}", "HUB")
+    change("HUB", "L30")
+    change("N", None)
+    change("U", "V", "split")
+    # Random graphs where every source has one edge, so most end in loops.
+    rng = random.Random(7)
+    for i in range(120):
+        kind = rng.choice(["renamed"] * 8 + ["retired", "noted"])
+        change(f"G{i}", f"G{rng.randrange(160)}", kind)
+    df = spark.createDataFrame(
+        rows, "change_id long, source_id string, new_source_id string, change_type string, changed_at timestamp_ntz"
+    )
+    got = {r[0]: (r[1], r[2], r[3]) for r in resolve_source_id_chains(df).collect()}
+    want = brute_chains(rows)
+    assert got == want
+    assert got["L0"] == (None, 37, "retired") and got["T0"] == (None, 12, "loop") and got["S"] == (None, 1, "loop")
+    assert got["M3"] == (None, 9, "retired")
+
+
 def test_resolve_chains_on_the_tables(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     rows = duck(data_dir).execute("SELECT * FROM source_changes").fetchall()
