@@ -13,8 +13,10 @@ from tests.conftest import duck
 from wellspring import jobs
 from wellspring.plans import (
     access,
+    audits,
     backlog_reports,
     first_visits,
+    programme,
     projects,
     relational,
     source_changes,
@@ -94,6 +96,9 @@ CASES = {
     "conditional_sum_pivot": relational.CONDITIONAL_SUM_PIVOT_SQL,
     "join_group_total": relational.JOIN_GROUP_TOTAL_SQL,
     "join_composite_key": relational.JOIN_COMPOSITE_KEY_SQL,
+    "project_status_history": programme.PROJECT_STATUS_HISTORY_SQL,
+    "town_improvement_plan": programme.TOWN_IMPROVEMENT_PLAN_SQL,
+    "employee_visit_anomalies": audits.EMPLOYEE_VISIT_ANOMALIES_SQL,
 }
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wellspring.plans import (
     access,
     approximate,
+    audits,
     backlog_reports,
     first_visits,
     models,
+    programme,
     projects,
     relational,
     source_changes,
@@ -404,3 +406,19 @@ def join_group_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.join_composite_key(_survey(spark, data_dir))
+
+
+# Programme follow-up and survey audits.
+
+def project_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return programme.project_status_history(survey.projects, survey.reports)
+
+
+def town_improvement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return programme.town_improvement_plan(survey.projects, survey.sources, survey.prices)
+
+
+def employee_visit_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.employee_visit_anomalies(_survey(spark, data_dir))
