@@ -8,9 +8,10 @@ the floor keeps locations whose visits all agree (spread 0) from flagging
 every small difference. Each flagged visit is listed with its field worker's
 number of first visits and flagged visits, to pick whose surveys to audit.
 
-Medians come from (location, minute) counts, so a location holding a third
-of all visits is a few hundred counted rows, not a sorted group; per-location
-and per-worker figures are joined back with hot keys salted.
+Medians and spreads come from (location, minute) counts, so a location
+holding a third of all visits is a few hundred counted rows, not a sorted
+group; per-location and per-worker figures are joined back with hot keys
+salted.
 """
 
 from __future__ import annotations
@@ -24,9 +25,21 @@ from wellspring.plans.first_visits import first_visit_records
 from wellspring.sources.tables import Survey
 
 
-def _lower_median(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    return histogram_quantiles(counts, [group], value, "_n", {name: 0.5}).select(group, name)
+def _queue_norms(timed: DataFrame) -> DataFrame:
+    """Per location: the lower median queue and the lower median distance from it.
+
+    Both come from (location, minute) counts: distances are computed per
+    counted minute, not per visit, so no visit row is joined to do it.
+    """
+    counts = timed.groupBy("location_id", "time_in_queue").agg(F.count(F.lit(1)).alias("_n"))
+    typical = histogram_quantiles(counts, ["location_id"], "time_in_queue", "_n", {"typical_queue": 0.5})
+    distances = (
+        counts.join(typical.select("location_id", "typical_queue"), "location_id")
+        .groupBy("location_id", F.abs(F.col("time_in_queue") - F.col("typical_queue")).alias("_distance"))
+        .agg(F.sum("_n").alias("_n"))
+    )
+    spread = histogram_quantiles(distances, ["location_id"], "_distance", "_n", {"queue_spread": 0.5})
+    return typical.select("location_id", "typical_queue").join(spread.select("location_id", "queue_spread"), "location_id")
 
 
 def employee_visit_anomalies(survey: Survey, spread_factor: float = 3.0, min_minutes: int = 30) -> DataFrame:
@@ -40,17 +53,15 @@ def employee_visit_anomalies(survey: Survey, spread_factor: float = 3.0, min_min
         survey, ("record_id", "location_id", "assigned_employee_id", "time_in_queue")
     ).checkpoint(eager=True)
     timed = visits.where(F.col("time_in_queue").isNotNull())
-    hot_places = heavy_keys(timed, "location_id")
-    typical = _lower_median(timed, "location_id", "time_in_queue", "typical_queue")
-    placed = join_dimension(timed, typical, "location_id", "inner", hot_places).withColumn(
+    norms = _queue_norms(timed)
+    scored = join_dimension(timed, norms, "location_id", "inner", heavy_keys(timed, "location_id")).withColumn(
         "deviation", F.abs(F.col("time_in_queue") - F.col("typical_queue"))
     )
-    spread = _lower_median(placed, "location_id", "deviation", "queue_spread")
-    scored = join_dimension(placed, spread, "location_id", "inner", hot_places)
     far = (F.col("deviation") > F.col("queue_spread") * F.lit(spread_factor)) & (
         F.col("deviation") > F.lit(min_minutes)
     )
-    flagged = scored.where(far)
+    # Flagged visits are few; keep them once for the counts and the listing.
+    flagged = scored.where(far).checkpoint(eager=True)
     per_worker = visits.groupBy("assigned_employee_id").agg(
         F.count(F.lit(1)).alias("employee_first_visits")
     ).join(
