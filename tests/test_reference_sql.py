@@ -97,6 +97,7 @@ CASES = {
     "join_group_total": relational.JOIN_GROUP_TOTAL_SQL,
     "join_composite_key": relational.JOIN_COMPOSITE_KEY_SQL,
     "project_status_history": programme.PROJECT_STATUS_HISTORY_SQL,
+    "stalled_projects": programme.STALLED_PROJECTS_SQL,
     "town_improvement_plan": programme.TOWN_IMPROVEMENT_PLAN_SQL,
     "employee_visit_anomalies": audits.EMPLOYEE_VISIT_ANOMALIES_SQL,
 }

@@ -415,6 +415,11 @@ def project_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return programme.project_status_history(survey.projects, survey.reports)
 
 
+def stalled_projects(spark: SparkSession, data_dir: str, min_days: int = 90) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return programme.stalled_projects(survey.projects, survey.reports, min_days)
+
+
 def town_improvement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = _survey(spark, data_dir)
     return programme.town_improvement_plan(survey.projects, survey.sources, survey.prices)

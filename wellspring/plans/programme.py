@@ -3,6 +3,8 @@
 - ``project_status_history`` turns each project's valid progress reports into
   its runs of one status (Backlog, In progress, Complete), with when each run
   began and ended and the days spent in it, to see where work stalls.
+- ``stalled_projects`` counts, per province, action and status, the projects
+  whose current Backlog or In-progress run has lasted longer than a limit.
 - ``town_improvement_plan`` groups each town's projects by action with the
   people their sources serve and the priced cost, and ranks the actions of a
   town by people served per dollar, to schedule teams town by town.
@@ -80,6 +82,32 @@ def project_status_history(projects: DataFrame, reports: DataFrame) -> DataFrame
     )
 
 
+def stalled_projects(projects: DataFrame, reports: DataFrame, min_days: int = 90, as_of=None) -> DataFrame:
+    """Per province, action and status: projects whose unfinished current run is old.
+
+    A project is stalled when its current run (the last in
+    ``project_status_history``) is Backlog or In progress and began more
+    than `min_days` calendar days before `as_of` (a date; by default the day
+    of the latest valid report, so the report is reproducible from the tables).
+    Output: province, improvement, source_status, stalled_projects,
+    oldest_entered_at, max_days_stalled.
+    """
+    runs = project_status_history(projects, reports).where(F.col("left_at").isNull())
+    if as_of is None:
+        valid = tag_reports(projects, reports).where(F.col("reason").isNull())
+        as_of = valid.agg(F.max(F.to_date("reported_at"))).first()[0]
+    day = F.lit(as_of).cast("date")
+    waiting = runs.where(F.col("source_status") != schemas.COMPLETE).withColumn(
+        "_days", F.datediff(day, F.col("entered_at"))
+    ).where(F.col("_days") > min_days)
+    placed = waiting.join(projects.select("project_id", "province", "improvement"), "project_id")
+    return placed.groupBy("province", "improvement", "source_status").agg(
+        F.count(F.lit(1)).cast("long").alias("stalled_projects"),
+        F.min("entered_at").alias("oldest_entered_at"),
+        F.max("_days").alias("max_days_stalled"),
+    )
+
+
 def town_improvement_plan(projects: DataFrame, sources: DataFrame, price_list: DataFrame) -> DataFrame:
     """Per town and action: projects, people served, priced cost and the action's priority.
 
@@ -145,6 +173,25 @@ SELECT project_id, stint, source_status, entered_at, left_at,
 FROM ended
 """
 
+STALLED_PROJECTS_SQL = f"""
+WITH runs AS ({PROJECT_STATUS_HISTORY_SQL}),
+current AS (SELECT * FROM runs WHERE left_at IS NULL),
+as_of AS (
+  SELECT max(CAST(reported_at AS DATE)) AS day FROM progress_reports
+  WHERE project_id IN (SELECT project_id FROM backlog_projects)
+    AND lower(trim(source_status)) IN ('backlog', 'in progress', 'complete')
+),
+waiting AS (
+  SELECT c.*, date_diff('day', CAST(c.entered_at AS DATE), a.day) AS days
+  FROM current c, as_of a WHERE c.source_status <> 'Complete'
+)
+SELECT p.province, p.improvement, w.source_status, count(*) AS stalled_projects,
+       min(w.entered_at) AS oldest_entered_at, max(w.days) AS max_days_stalled
+FROM waiting w JOIN backlog_projects p USING (project_id)
+WHERE w.days > 90
+GROUP BY p.province, p.improvement, w.source_status
+"""
+
 TOWN_IMPROVEMENT_PLAN_SQL = """
 WITH groups AS (
   SELECT p.province, p.town, p.improvement, count(*) AS project_count,
