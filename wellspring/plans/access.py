@@ -35,22 +35,24 @@ PROVINCE = ["province_name"]
 TOWN = ["province_name", "town_name"]
 
 
-def weighted_first_visits(survey: Survey) -> DataFrame:
-    """First visits with their source kind and weights.
+def weighted_first_visits(survey: Survey, visit_columns: Sequence[str] = ()) -> DataFrame:
+    """First visits with their source kind and weights, plus any `visit_columns`.
 
     weight is the people served times the number of combined rows the visit
     makes (its pollution tests, or 1); dirty_weight counts only the tests
-    whose result is present and not clean.
+    whose result is present and not clean. Copies of a record are removed by
+    a distinct over the selected columns, so only the visit columns a report
+    uses are named: every other column stays out of the scan.
     """
     tests = survey.pollution.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("_tests"),
         F.count(F.when(is_polluted("results"), 1)).alias("_dirty"),
     )
-    rows = first_visits_with_sources(survey, ("time_of_record",)).join(tests, "source_id", "left")
+    rows = first_visits_with_sources(survey, tuple(visit_columns)).join(tests, "source_id", "left")
     people = F.col("number_of_people_served").cast("long")
     return rows.select(
         "location_id",
-        "time_of_record",
+        *visit_columns,
         source_type().alias("kind"),
         (people * F.coalesce(F.col("_tests"), F.lit(1))).alias("weight"),
         (people * F.coalesce(F.col("_dirty"), F.lit(0))).alias("dirty_weight"),
@@ -62,13 +64,15 @@ def group_sums(
     groups: Sequence[str],
     period: Column | None = None,
     dirty_wells: bool = False,
+    period_columns: Sequence[str] = ("time_of_record",),
 ) -> DataFrame:
     """Per group: people of each source kind and the total, over the combined rows.
 
     `groups` are location columns; `period`, when given, is an expression
-    over the visit (such as its quarter) added as a `period` key.
+    over the visit columns `period_columns` (such as the quarter of
+    time_of_record) added as a `period` key.
     """
-    facts = weighted_first_visits(survey)
+    facts = weighted_first_visits(survey, period_columns if period is not None else ())
     keys = ["location_id"]
     if period is not None:
         facts = facts.withColumn("period", period)

@@ -87,7 +87,7 @@ def tested_first_visits(survey: Survey) -> DataFrame:
     A source without tests keeps one row with NULL results.
     """
     tests = survey.pollution.select("source_id", "results")
-    return first_visits_with_sources(survey).join(tests, "source_id", "left")
+    return first_visits_with_sources(survey, ("time_in_queue",)).join(tests, "source_id", "left")
 
 
 def combined_rows(survey: Survey, location_columns=("province_name", "town_name", "location_type")) -> DataFrame:
