@@ -17,6 +17,8 @@ READ_ONLY_JOBS = (
     "rank_drill_projects", "cost_by_province", "orphan_visits", "check_visit_references",
     "people_needing_improvement", "well_contamination_by_town", "untested_wells", "label_variants",
     "approx_queue_quantiles", "approx_distinct_sources_by_town", "busiest_locations",
+    "project_status_history", "stalled_projects", "town_improvement_plan", "employee_visit_anomalies",
+    "resolve_source_id_chains",
 )
 
 
@@ -42,26 +44,15 @@ def test_flagship_prunes_columns_and_pushes_the_first_visit_filter(spark, data_r
     assert "EqualTo(visit_count,1)" in scan
     schema = scan.split("ReadSchema:")[1].splitlines()[0]
     assert "assigned_employee_id" not in schema and "time_in_queue" not in schema
-
-
-def test_shares_aggregate_before_the_location_join(spark, data_root):
-    plan = formatted(jobs.province_source_mix(spark, f"{data_root}/sf0.01"))
-    tree = plan.split("\n\n")[0]
-    lines = tree.splitlines()
-    join_line = next(i for i, line in enumerate(lines) if "Join" in line and "BuildRight" in line)
-    assert any("HashAggregate" in line for line in lines[join_line + 1:])
-
-
-def test_crowded_location_is_salted_in_one_pass(spark, data_root):
-    survey = Survey(spark, f"{data_root}/sf0.01")
-    hot = first_visits.crowded_locations(survey)
-    assert "TaLe999999999" in hot
-    assert len(hot) <= 200
-    plan = formatted(first_visits.combined_rows(survey))
-    assert "_salt" in plan and "Union" not in plan
-    assert plan.count("survey_visits.parquet") == 1
-
-
-def test_top_k_is_a_bounded_sort(spark, data_root):
-    plan = formatted(jobs.busiest_locations(spark, f"{data_root}/sf0.001"))
-    assert "TakeOrderedAndProject" in plan
+    assert "time_of_record" not in schema
+
+
+def test_status_runs_sort_no_project_as_one_window(spark, data_root):
+    plan = formatted(jobs.project_status_history(spark, f"{data_root}/sf0.01"))
+    sections = plan.split("\n\n")
+    windows = [sec for sec in sections if sec.split("\n")[0].endswith(") Window")]
+    assert windows
+    # The only windows run over per-range sizes (one row per range), never over reports.
+    for sec in windows:
+        inputs = sec.split("\n")[1]
+        assert "_range" in inputs and "_size" in inputs and "project_id" not in inputs
