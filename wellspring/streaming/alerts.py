@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wellspring import schemas
 from wellspring.functions.labels import canonical, folded
 from wellspring.streaming.common import (
+    COMPACT_EVERY,
     batch_folders,
     read_batch_folders,
     read_stream,
@@ -45,8 +47,10 @@ def contamination_alerts(
     table_path: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     known = sources.select("source_id").dropDuplicates(["source_id"])
+    partial_schema = T.StructType.fromDDL(PARTIAL)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(folded("results").startswith("contaminated")).join(known, "source_id", "left_semi")
@@ -58,18 +62,21 @@ def contamination_alerts(
             F.coalesce(label, F.trim("results")).alias("result"),
         )
         partial = _first_contamination(rows, "date", "severity", "result", F.count(F.lit(1)))
-        batch_folders(table_path)(partial, batch_id)
+        batch_folders(table_path, merge_alerts, partial_schema, compact_every)(partial, batch_id)
 
     stream = read_stream(spark, source, schemas.POLLUTION, files_per_batch)
     run_available(start_batches(stream, handle, checkpoint))
     return read_alerts(spark, table_path)
 
 
-def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
-    parts = read_batch_folders(spark, table_path, spark.createDataFrame([], PARTIAL).schema)
-    alerts = _first_contamination(
+def merge_alerts(parts: DataFrame) -> DataFrame:
+    return _first_contamination(
         parts, "first_contaminated_at", "severity", "result", F.sum("contaminated_tests").cast("long")
     )
+
+
+def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    alerts = merge_alerts(read_batch_folders(spark, table_path, T.StructType.fromDDL(PARTIAL)))
     return alerts.select("source_id", "first_contaminated_at", "result", "contaminated_tests")
 
 

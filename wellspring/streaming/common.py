@@ -8,19 +8,33 @@ a batch that runs again after a failure is skipped if committed and
 otherwise written as a new attempt, and readers combine the committed units. Together with the query checkpoint this gives
 exactly-once results with no unbounded aggregation state; only record
 de-duplication keeps state, because a copy may arrive however late.
+
+So that reads do not grow with the stream's age, every `compact_every`
+batches the writer folds the latest compacted unit and the committed batches
+after it into a new compacted unit ``_compacted/upto=<id>`` (written once,
+with its own marker) using the reader's own merge, which is associative and
+keeps the partial schema. Readers take the latest committed compacted unit
+and only the batches after it. Spark's file listing skips the underscore
+folder, so batch reads never see compacted units.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wellspring.sources.commits import read_committed, write_once
+from wellspring.sources.commits import ATTEMPT, COMMITS, read_committed, write_once
 
 BATCH = "batch"
+COMPACTED = "_compacted"
+UPTO = "upto"
+# Batches between compactions of a stream's per-batch results.
+COMPACT_EVERY = 100
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -28,18 +42,62 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def batch_folders(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch writer that writes each batch's result once under `path`."""
+def batch_folders(
+    path: str,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+    schema: T.StructType | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch writer that writes each batch's result once under `path`.
+
+    With a `merge` (and the partial `schema`), every `compact_every`-th batch
+    also compacts the results written so far.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
         write_once(df, path, BATCH, batch_id)
+        if merge is not None and compact_every > 0 and (batch_id + 1) % compact_every == 0:
+            compact_batches(df.sparkSession, path, schema or df.schema, merge, batch_id)
 
     return write
 
 
+def latest_compaction(spark: SparkSession, path: str) -> int | None:
+    """The last batch held by the newest committed compacted unit under `path`, if any."""
+    try:
+        commits = spark.read.schema(f"{ATTEMPT} string, {UPTO} long").json(f"{path}/{COMPACTED}/{COMMITS}")
+        return commits.agg(F.max(UPTO)).first()[0]
+    except AnalysisException:
+        return None
+
+
 def read_batch_folders(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All committed per-batch results under `path` (empty, with `schema`, before the first)."""
-    return read_committed(spark, path, schema, BATCH)
+    """Committed results under `path`: the newest compacted unit and every batch after it.
+
+    Empty, with `schema` (and a batch column), before the first batch.
+    """
+    batches = read_committed(spark, path, schema, BATCH)
+    upto = latest_compaction(spark, path)
+    if upto is None:
+        return batches
+    base = read_committed(spark, f"{path}/{COMPACTED}", schema, UPTO).where(F.col(UPTO) == upto)
+    return base.select(*schema.fieldNames(), F.col(UPTO).alias(BATCH)).unionByName(
+        batches.where(F.col(BATCH) > upto)
+    )
+
+
+def compact_batches(
+    spark: SparkSession, path: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], upto: int
+) -> None:
+    """Fold the committed results up to batch `upto` into one compacted unit, written once.
+
+    Batches commit in order, so every batch up to `upto` is committed when
+    batch `upto` is; a compaction stopped midway leaves an unmarked attempt
+    that no reader sees, and the next compaction covers its batches.
+    """
+    parts = read_batch_folders(spark, path, schema).where(F.col(BATCH) <= upto)
+    folded = merge(parts).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    write_once(folded, f"{path}/{COMPACTED}", UPTO, upto)
 
 
 def run_available(query: StreamingQuery) -> None:

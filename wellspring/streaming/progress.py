@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wellspring import schemas
 from wellspring.operators.latest import pick_per_key
 from wellspring.plans.projects import apply_reports, tag_reports, winning_reports
 from wellspring.streaming.common import (
+    COMPACT_EVERY,
     batch_folders,
     read_batch_folders,
     read_stream,
@@ -38,13 +40,16 @@ def merge_progress(
     quarantine_path: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge arriving reports; return the project table as it stands after them."""
+    winners_schema = T.StructType.fromDDL(WINNERS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = tag_reports(projects, batch).persist()
         batch_folders(quarantine_path)(tagged.where(F.col("reason").isNotNull()), batch_id)
-        batch_folders(updates_path)(winning_reports(tagged.where(F.col("reason").isNull())), batch_id)
+        write = batch_folders(updates_path, merge_winners, winners_schema, compact_every)
+        write(winning_reports(tagged.where(F.col("reason").isNull())), batch_id)
         tagged.unpersist()
 
     stream = read_stream(spark, source, schemas.REPORTS, files_per_batch)
@@ -52,12 +57,16 @@ def merge_progress(
     return current_projects(spark, projects, updates_path)
 
 
-def current_projects(spark: SparkSession, projects: DataFrame, updates_path: str) -> DataFrame:
-    parts = read_batch_folders(spark, updates_path, spark.createDataFrame([], WINNERS).schema)
-    winners = pick_per_key(
+def merge_winners(parts: DataFrame) -> DataFrame:
+    """Per project, the latest of the winning reports (ties to the greatest report_id)."""
+    return pick_per_key(
         parts,
         ["project_id"],
         [F.col("reported_at"), F.col("report_id")],
-        ["source_status", "date_of_completion", "comments"],
+        ["source_status", "date_of_completion", "comments", "reported_at", "report_id"],
     )
-    return apply_reports(projects, winners)
+
+
+def current_projects(spark: SparkSession, projects: DataFrame, updates_path: str) -> DataFrame:
+    parts = read_batch_folders(spark, updates_path, T.StructType.fromDDL(WINNERS))
+    return apply_reports(projects, merge_winners(parts))

@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wellspring import schemas
 from wellspring.operators.shares import TOTAL, to_shares
 from wellspring.plans import access, projects
 from wellspring.sources.tables import Survey
 from wellspring.streaming.common import (
+    COMPACT_EVERY,
     batch_folders,
     read_batch_folders,
     read_stream,
@@ -51,7 +53,13 @@ DAILY = "day date, province_name string, visits long, first_visits long"
 
 
 def daily_visits(
-    spark: SparkSession, source: str, locations: DataFrame, table_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    locations: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Visits and first visits per day and province, kept current as records arrive."""
 
@@ -65,21 +73,34 @@ def daily_visits(
         partial = located.groupBy("day", "province_name").agg(
             F.sum("visits").alias("visits"), F.sum("first_visits").alias("first_visits")
         )
-        batch_folders(table_path)(partial, batch_id)
+        batch_folders(table_path, merge_daily, _schema(DAILY), compact_every)(partial, batch_id)
 
     run_available(start_batches(new_records(spark, source, files_per_batch), handle, checkpoint))
     return read_daily_visits(spark, table_path)
 
 
-def read_daily_visits(spark: SparkSession, table_path: str) -> DataFrame:
-    parts = read_batch_folders(spark, table_path, spark.createDataFrame([], DAILY).schema)
+def _schema(ddl: str) -> T.StructType:
+    return T.StructType.fromDDL(ddl)
+
+
+def merge_daily(parts: DataFrame) -> DataFrame:
     return parts.groupBy("day", "province_name").agg(
         F.sum("visits").cast("long").alias("visits"), F.sum("first_visits").cast("long").alias("first_visits")
     )
 
 
+def read_daily_visits(spark: SparkSession, table_path: str) -> DataFrame:
+    return merge_daily(read_batch_folders(spark, table_path, _schema(DAILY)))
+
+
 def province_source_mix(
-    spark: SparkSession, source: str, survey: Survey, table_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    survey: Survey,
+    table_path: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Province source-type shares, kept current as visit records arrive.
 
@@ -89,7 +110,7 @@ def province_source_mix(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = access.group_sums(survey.with_visits(batch), access.PROVINCE)
-        batch_folders(table_path)(partial, batch_id)
+        batch_folders(table_path, merge_province_sums, _schema(SUMS), compact_every)(partial, batch_id)
 
     run_available(start_batches(new_records(spark, source, files_per_batch), handle, checkpoint))
     return read_province_source_mix(spark, table_path)
@@ -98,10 +119,12 @@ def province_source_mix(
 SUMS = "province_name string, " + ", ".join(f"{t} long" for t in (*schemas.SOURCE_TYPES, TOTAL))
 
 
+def merge_province_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("province_name").agg(*[F.sum(c).alias(c) for c in (*schemas.SOURCE_TYPES, TOTAL)])
+
+
 def read_province_source_mix(spark: SparkSession, table_path: str) -> DataFrame:
-    parts = read_batch_folders(spark, table_path, spark.createDataFrame([], SUMS).schema)
-    cols = [*schemas.SOURCE_TYPES, TOTAL]
-    sums = parts.groupBy("province_name").agg(*[F.sum(c).alias(c) for c in cols])
+    sums = merge_province_sums(read_batch_folders(spark, table_path, _schema(SUMS)))
     return to_shares(sums, access.PROVINCE, schemas.SOURCE_TYPES)
 
 
@@ -109,25 +132,34 @@ RECOMMENDED = "source_id string, improvement string, first_record_id long"
 
 
 def recommendations(
-    spark: SparkSession, source: str, survey: Survey, table_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    survey: Survey,
+    table_path: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Each (source, action) recommended once, with the smallest record_id that yields it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         recs = projects.recommendations(survey.with_visits(batch))
         partial = recs.groupBy("source_id", "improvement").agg(F.min("record_id").alias("first_record_id"))
-        batch_folders(table_path)(partial, batch_id)
+        batch_folders(table_path, merge_recommendations, _schema(RECOMMENDED), compact_every)(partial, batch_id)
 
     stream = read_stream(spark, source, schemas.VISITS, files_per_batch)
     run_available(start_batches(stream, handle, checkpoint))
     return read_recommendations(spark, table_path)
 
 
-def read_recommendations(spark: SparkSession, table_path: str) -> DataFrame:
-    parts = read_batch_folders(spark, table_path, spark.createDataFrame([], RECOMMENDED).schema)
+def merge_recommendations(parts: DataFrame) -> DataFrame:
     return parts.groupBy("source_id", "improvement").agg(F.min("first_record_id").alias("first_record_id"))
 
 
+def read_recommendations(spark: SparkSession, table_path: str) -> DataFrame:
+    return merge_recommendations(read_batch_folders(spark, table_path, _schema(RECOMMENDED)))
+
+
 # Reference SQL (DuckDB) for the state after the whole stream.
 INGEST_VISITS_SQL = "SELECT DISTINCT * FROM survey_visits"
 
