@@ -26,6 +26,11 @@ def heavy_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION)
     one row per task) are unioned with their total, which sorts first, and
     only the top 1/fraction + 1 rows reach the driver.
     """
+    return heavy_keys_and_count(df, key, fraction)[0]
+
+
+def heavy_keys_and_count(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> tuple[list, int]:
+    """``heavy_keys`` and the number of rows with a non-NULL key, from the same job."""
     bound = int(1 / fraction) + 1
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.lit(None).cast(df.schema[key].dataType).alias(key), F.sum("_n").alias("_n"))
@@ -38,9 +43,9 @@ def heavy_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION)
     )
     n = next((r["_n"] for r in rows if r["_total"]), None)
     if not n:
-        return []
+        return [], 0
     threshold = max(1, n * fraction)
-    return [r[key] for r in rows if not r["_total"] and r["_n"] >= threshold]
+    return [r[key] for r in rows if not r["_total"] and r["_n"] >= threshold], int(n)
 
 
 def join_dimension(

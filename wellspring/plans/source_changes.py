@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wellspring import schemas
 from wellspring.functions.labels import is_label
 from wellspring.operators.integrity import cascade_delete, cascade_update
-from wellspring.operators.joins import heavy_keys, join_dimension
+from wellspring.operators.joins import heavy_keys, heavy_keys_and_count, join_dimension
 from wellspring.operators.latest import pick_per_key
 
 
@@ -80,7 +80,9 @@ def _jump(links: DataFrame) -> DataFrame:
         "node", "ptr", F.lit(1).cast("long").alias("dist"), F.col("node").alias("low"), "stop", "flag"
     ).checkpoint(eager=True)
     span = 1
-    left = state.where(~F.col("stop")).count()
+    # Every unfinished row points at a node (a non-NULL ptr), so one job gives
+    # both the targets many rows point at and the number of unfinished rows.
+    hot, left = heavy_keys_and_count(state.where(~F.col("stop")), "ptr")
     before = None
     while left and not (left == before and span >= left):
         target = state.select(
@@ -91,7 +93,7 @@ def _jump(links: DataFrame) -> DataFrame:
             F.col("stop").alias("_stop"),
             F.col("flag").alias("_flag"),
         )
-        moving = _lookup(state.where(~F.col("stop")), target, "ptr")
+        moving = join_dimension(state.where(~F.col("stop")), target, "ptr", "left", hot)
         moved = moving.select(
             "node",
             F.col("_ptr").alias("ptr"),
@@ -102,7 +104,8 @@ def _jump(links: DataFrame) -> DataFrame:
         )
         state = state.where(F.col("stop")).unionByName(moved).checkpoint(eager=True)
         span *= 2
-        before, left = left, state.where(~F.col("stop")).count()
+        before = left
+        hot, left = heavy_keys_and_count(state.where(~F.col("stop")), "ptr")
     return state
 
 
