@@ -39,7 +39,9 @@ def _queue_norms(timed: DataFrame) -> DataFrame:
         .agg(F.sum("_n").alias("_n"))
     )
     spread = histogram_quantiles(distances, ["location_id"], "_distance", "_n", {"queue_spread": 0.5})
-    return typical.select("location_id", "typical_queue").join(spread.select("location_id", "queue_spread"), "location_id")
+    return typical.select("location_id", "typical_queue").join(
+        spread.select("location_id", "queue_spread"), "location_id"
+    )
 
 
 def employee_visit_anomalies(survey: Survey, spread_factor: float = 3.0, min_minutes: int = 30) -> DataFrame:

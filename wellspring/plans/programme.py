@@ -49,7 +49,9 @@ def project_status_history(projects: DataFrame, reports: DataFrame) -> DataFrame
     rows = assign_ids(valid, [F.col("project_id"), F.col("reported_at"), F.col("report_id")], id_col="seq")
     total = rows.count()
     before = rows.select(
-        (F.col("seq") + 1).alias("seq"), F.col("project_id").alias("_prev_project"), F.col("source_status").alias("_prev_status")
+        (F.col("seq") + 1).alias("seq"),
+        F.col("project_id").alias("_prev_project"),
+        F.col("source_status").alias("_prev_status"),
     )
     flagged = rows.join(before, "seq", "left")
     begins = (
@@ -67,7 +69,9 @@ def project_status_history(projects: DataFrame, reports: DataFrame) -> DataFrame
         F.col("reported_at").alias("_next_at"),
     )
     firsts = starts.groupBy("project_id").agg(F.min("run").alias("_first_run"))
-    runs = join_dimension(starts.join(after, "run", "left"), firsts, "project_id", "inner", heavy_keys(starts, "project_id"))
+    runs = join_dimension(
+        starts.join(after, "run", "left"), firsts, "project_id", "inner", heavy_keys(starts, "project_id")
+    )
     left_at = F.when(F.col("_next_project") == F.col("project_id"), F.col("_next_at"))
     # Every project's first report starts a run, so the next run's first
     # report ends this run's reports whichever project it belongs to.

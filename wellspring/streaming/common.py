@@ -5,9 +5,10 @@ number per micro-batch. Results that are aggregates are kept as
 *per-batch partial results*: each micro-batch writes its own unit
 ``batch=<id>`` once, with a commit marker (``wellspring.sources.commits``);
 a batch that runs again after a failure is skipped if committed and
-otherwise written as a new attempt, and readers combine the committed units. Together with the query checkpoint this gives
-exactly-once results with no unbounded aggregation state; only record
-de-duplication keeps state, because a copy may arrive however late.
+otherwise written as a new attempt, and readers combine the committed
+units. Together with the query checkpoint this gives exactly-once results
+with no unbounded aggregation state; only record de-duplication keeps
+state, because a copy may arrive however late.
 
 So that reads do not grow with the stream's age, every `compact_every`
 batches the writer folds the latest compacted unit and the committed batches
