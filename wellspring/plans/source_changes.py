@@ -160,7 +160,7 @@ def resolve_source_id_chains(changes: DataFrame) -> DataFrame:
     )
     lead_len = _jump(lead_links).select("node", F.col("dist").alias("lead"))
     loop_hops = (
-        ring_of.join(ring_len, "ring")
+        _lookup(ring_of, ring_len, "ring")
         .join(lead_len, "node", "left")
         .select("node", (F.coalesce(F.col("lead"), F.lit(0)) + F.col("ring_len")).alias("loop_hops"))
     )
