@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.compare import rows_of, sql_rows
 from tests.conftest import duck, scratch
@@ -12,7 +14,7 @@ from tests.test_streaming import arrive, staged
 from wellspring.plans import access, projects
 from wellspring.sources.tables import Survey, read_table
 from wellspring.streaming import alerts, progress, visits
-from wellspring.streaming.common import COMPACTED, latest_compaction
+from wellspring.streaming.common import COMPACTED, UPTO, batch_folders, latest_compaction, read_batch_folders
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +92,27 @@ def test_alerts_with_compaction_match_uncompacted(spark, data_dir):
         )))
     assert results[0] == results[1]
     assert results[0]
+
+
+def test_unfinished_compaction_is_never_read(spark):
+    schema = T.StructType.fromDDL("k string, n long")
+
+    def merge(parts):
+        return parts.groupBy("k").agg(F.sum("n").alias("n"))
+
+    path = f"{scratch()}/t"
+    write = batch_folders(path, merge, schema, compact_every=2)
+    for batch_id in range(5):
+        write(spark.createDataFrame([("a", 1), ("b", batch_id)], schema), batch_id)
+    # A made-up compaction attempt left without a commit marker, as a stop
+    # in the middle of writing would leave it, holding wrong totals.
+    unfinished = f"{path}/{COMPACTED}/{UPTO}=4/attempt=unfinished"
+    spark.createDataFrame([("a", 1000)], schema).write.parquet(unfinished)
+    got = {r["k"]: r["n"] for r in merge(read_batch_folders(spark, path, schema)).collect()}
+    assert got == {"a": 5, "b": 10}
+    assert latest_compaction(spark, path) == 3
+    # The next compaction covers the same batches and is the one readers use.
+    write(spark.createDataFrame([("a", 1)], schema), 5)
+    assert latest_compaction(spark, path) == 5
+    got = {r["k"]: r["n"] for r in merge(read_batch_folders(spark, path, schema)).collect()}
+    assert got == {"a": 6, "b": 10}
