@@ -41,3 +41,24 @@ def test_visit_batches_survive_a_stop_and_a_rerun(spark, data_root):
     assert len(ids) == len(set(ids)) and -1 not in ids
     known = visits.join(locations.select("location_id"), "location_id").join(sources.select("source_id"), "source_id")
     assert sorted(ids) == sorted(r[0] for r in known.select("record_id").distinct().collect())
+
+
+def test_visit_batch_repeats_are_found_across_the_id_range(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    locations = read_table(spark, data_dir, "survey_locations")
+    sources = read_table(spark, data_dir, "water_sources")
+    place = locations.select("location_id").first()[0]
+    source = sources.select("source_id").first()[0]
+
+    def rows(ids):
+        # Made-up visit records at one known location and source.
+        return spark.createDataFrame([(i, place, source, 1, 5, None, 7) for i in ids], schemas.VISITS)
+
+    root = scratch()
+    target, quarantine = f"{root}/visits", f"{root}/quarantine"
+    assert loaders.merge_visit_batch(rows([100, 101, 102]), 0, locations, sources, target, quarantine)
+    assert loaders.merge_visit_batch(rows([500, 501]), 1, locations, sources, target, quarantine)
+    # Re-delivered records from both batches, a late record below all IDs and a new one above.
+    assert loaders.merge_visit_batch(rows([3, 101, 501, 501, 900]), 2, locations, sources, target, quarantine)
+    ids = sorted(r[0] for r in loaders.read_visit_table(spark, target).select("record_id").collect())
+    assert ids == [3, 100, 101, 102, 500, 501, 900]
