@@ -1,11 +1,11 @@
-"""Status runs against a plain-Python walk over made-up reports, hot project included."""
+"""Status runs against a plain-Python walk over made-up reports, hot project included; empty inputs."""
 
 from __future__ import annotations
 
 import datetime
 import random
 
-from wellspring.plans.programme import project_status_history
+from wellspring.plans.programme import project_status_history, stalled_projects
 
 PROJECT_SCHEMA = "project_id long, source_id string"
 REPORT_SCHEMA = (
@@ -60,3 +60,19 @@ def test_status_runs_match_a_plain_walk(spark):
     want = brute_history(projects, reports)
     assert got == want
     assert max(r[1] for r in got if r[0] == 7) > 50
+
+
+def test_no_valid_reports_give_no_runs_and_nothing_stalled(spark):
+    projects = spark.createDataFrame(
+        [(1, "S1", "a", "t", "p", "well", "Drill well", "Backlog", None, None)],
+        "project_id long, source_id string, address string, town string, province string, source_type string, "
+        "improvement string, source_status string, date_of_completion date, comments string",
+    )
+    # Made-up reports that all fail: an unknown project and an invalid status.
+    reports = spark.createDataFrame(
+        [(1, 9, "Backlog", None, None, datetime.datetime(2024, 1, 1)),
+         (2, 1, "paused", None, None, datetime.datetime(2024, 2, 1))],
+        REPORT_SCHEMA,
+    )
+    assert project_status_history(projects, reports).count() == 0
+    assert stalled_projects(projects, reports).count() == 0
