@@ -9,6 +9,8 @@ identical copies and count once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,8 @@ def _jump(links: DataFrame) -> DataFrame:
     the caller knows about that end. Each round joins every unfinished row
     to the row of the node it points at, so the distance it covers doubles:
     a chain of length L takes about log2(L) rounds, each one shuffle join
-    and a reliable checkpoint (which also keeps the plan from doubling).
+    and a reliable checkpoint of the rows that moved (which also keeps the
+    plan from doubling).
 
     Returns node, ptr, dist, low, stop, flag. Finished rows (stop) point at
     their chain's end after dist links. Rows that never finish lie on or
@@ -79,13 +82,17 @@ def _jump(links: DataFrame) -> DataFrame:
     state = links.select(
         "node", "ptr", F.lit(1).cast("long").alias("dist"), F.col("node").alias("low"), "stop", "flag"
     ).checkpoint(eager=True)
+    # Finished rows stay in the checkpointed piece where they finished; each
+    # round writes only the rows that moved.
+    pieces = [state.where(F.col("stop"))]
+    moving = state.where(~F.col("stop"))
     span = 1
     # Every unfinished row points at a node (a non-NULL ptr), so one job gives
     # both the targets many rows point at and the number of unfinished rows.
-    hot, left = heavy_keys_and_count(state.where(~F.col("stop")), "ptr")
+    hot, left = heavy_keys_and_count(moving, "ptr")
     before = None
     while left and not (left == before and span >= left):
-        target = state.select(
+        target = reduce(DataFrame.unionByName, [*pieces, moving]).select(
             F.col("node").alias("ptr"),
             F.col("ptr").alias("_ptr"),
             F.col("dist").alias("_dist"),
@@ -93,20 +100,20 @@ def _jump(links: DataFrame) -> DataFrame:
             F.col("stop").alias("_stop"),
             F.col("flag").alias("_flag"),
         )
-        moving = join_dimension(state.where(~F.col("stop")), target, "ptr", "left", hot)
-        moved = moving.select(
+        moved = join_dimension(moving, target, "ptr", "left", hot).select(
             "node",
             F.col("_ptr").alias("ptr"),
             (F.col("dist") + F.col("_dist")).alias("dist"),
             F.least(F.col("low"), F.col("_low")).alias("low"),
             F.col("_stop").alias("stop"),
             F.col("_flag").alias("flag"),
-        )
-        state = state.where(F.col("stop")).unionByName(moved).checkpoint(eager=True)
+        ).checkpoint(eager=True)
+        pieces.append(moved.where(F.col("stop")))
+        moving = moved.where(~F.col("stop"))
         span *= 2
         before = left
-        hot, left = heavy_keys_and_count(state.where(~F.col("stop")), "ptr")
-    return state
+        hot, left = heavy_keys_and_count(moving, "ptr")
+    return reduce(DataFrame.unionByName, [*pieces, moving])
 
 
 def resolve_source_id_chains(changes: DataFrame) -> DataFrame:
