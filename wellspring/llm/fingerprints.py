@@ -25,7 +25,7 @@ FEWEST = 8
 #: Document frequencies are counted for this many slots, to which terms are hashed.
 SLOTS = 1 << 18
 #: Hashes per fineness; a document's terms in further cells don't count.
-CELLS = 16
+CELLS = 32
 
 
 def _terms(text: Column) -> Column:
@@ -64,8 +64,9 @@ def fingerprint_parts(text: Column, lexicon: bytes) -> Column:
         own = lambda near: F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda i: F.array_sort(F.filter(near, lambda h: cell(h) == i)))
         return F.transform(_let(near, own), lambda terms: F.when(F.size(terms) > 0, F.lower(F.lpad(F.hex(F.pmod(F.xxhash64(terms), F.lit(1 << 24))), 6, "0"))))
 
-    level = lambda terms: F.greatest(F.lit(4), F.ceil(F.log2(F.greatest(F.size(terms), F.lit(1))))).cast("int")
-    sized = _let(chosen, lambda terms: F.struct(terms.alias("terms"), level(terms).alias("level")))
+    # A text of 2**n characters has about 2**(n - 3) distinct words.
+    level = F.greatest(F.log2(F.lit(float(CELLS))), F.ceil(F.log2(F.length(text) + 1)) - 3).cast("int")
+    sized = F.struct(chosen.alias("terms"), level.alias("level"))
     return _let(sized, lambda s: F.struct(s["level"].alias("level"), hashes(s["terms"], s["level"]).alias("coarse"), hashes(s["terms"], s["level"] + 1).alias("fine")))
 
 
