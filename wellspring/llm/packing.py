@@ -26,7 +26,7 @@ from wellspring.llm.byte_pairs import PairMerger
 from wellspring.llm.tables import saved, text_groups
 
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 #: Words of printable ASCII and precomposed Latin letters need no Unicode normalization.
 PLAIN = r"[\x21-\x7EÀ-ɏ]+"
 
@@ -48,38 +48,45 @@ class WordIds:
         if "Lowercase" not in steps or cut.get("behavior") != "Removed" or not cut.get("invert"):
             raise ValueError("a vocabulary that lower-cases and drops white space is needed")
         self.library, self.merger, self.known = Tokenizer.from_str(spec), PairMerger(spec), {}
-        special = [t["content"] for t in settings["added_tokens"]]
-        self.special = [x.lower().encode() for x in special]
-        without = f"(?!.*(?:{'|'.join(map(regex.escape, special))}))" if special else ""
-        self.plain = regex.compile(without + PLAIN, regex.IGNORECASE).fullmatch
-        self.pieces = regex.compile(cut["pattern"]["Regex"]).findall
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain, other = [], []
-        for word in words:
-            text = word.decode()
-            (plain if self.plain(text) else other).append((word, text))
-        cut = [self.pieces(text.lower()) for _, text in plain]
+        self.special = [t["content"].lower().encode() for t in settings["added_tokens"]]
+        self.pieces, self.plain = regex.compile(cut["pattern"]["Regex"]).findall, regex.compile(PLAIN).fullmatch
+
+    def _cut(self, word: str) -> tuple[str, ...] | list[str]:
+        """The pieces of a lower-case word; most are letters with at most a closing mark."""
+        stem = word.rstrip(".,;:!?")
+        if stem.isalpha():
+            return (stem,) if len(stem) == len(word) else (stem, word[len(stem) :])
+        return self.pieces(word)
+
+    def _learn(self, words: list[bytes], special: set[bytes]) -> None:
+        texts = [word.decode() for word in words]
+        plain = [(word.isascii() or self.plain(text) is not None) and word not in special for word, text in zip(words, texts)]
+        cut = [self._cut(text.lower()) if ok else () for text, ok in zip(texts, plain)]
         new = list(set().union(*cut))
         symbols, sizes = self.merger.merge([p.encode() for p in new])
         data, ends = symbols.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
         ids = {p: data[a:b] for p, a, b in zip(new, [0, *ends], ends)}
-        self.known.update((word, b"".join(map(ids.__getitem__, pieces))) for (word, _), pieces in zip(plain, cut))
-        coded = self.library.encode_batch([text for _, text in other], add_special_tokens=False)
-        self.known.update((word, np.array(c.ids, dtype="<u4").tobytes()) for (word, _), c in zip(other, coded))
+        self.known.update((word, ids[p[0]] if len(p) == 1 else b"".join(map(ids.__getitem__, p))) for word, p in zip(words, cut))
+        other = [i for i, ok in enumerate(plain) if not ok]
+        coded = self.library.encode_batch([texts[i] for i in other], add_special_tokens=False)
+        self.known.update((words[i], np.array(c.ids, dtype="<u4").tobytes()) for i, c in zip(other, coded))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        cut = []
+        cut, special = [], set()
         for text in texts:
             raw = text.encode()
             low = raw.lower()
-            # Special strings are matched before lower-casing, so their texts keep their case.
-            cut.append((raw if any(s in low for s in self.special) else low).split())
+            if any(s in low for s in self.special):
+                # Special strings are matched before lower-casing, so such texts keep their case.
+                cut.append(raw.split())
+                special.update(word for word in cut[-1] if any(s in word.lower() for s in self.special))
+            else:
+                cut.append(low.split())
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if new := list(set().union(*cut).difference(self.known)):
-            self._learn(new)
+            self._learn(new, special)
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
 
