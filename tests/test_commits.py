@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from tests.conftest import scratch
 from wellspring import schemas
 from wellspring.sources import loaders
@@ -43,6 +45,26 @@ def test_visit_batches_survive_a_stop_and_a_rerun(spark, data_root):
     assert sorted(ids) == sorted(r[0] for r in known.select("record_id").distinct().collect())
 
 
+def test_a_stop_while_the_marker_is_written_loses_no_batch(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    visits = read_table(spark, data_dir, "survey_visits")
+    locations = read_table(spark, data_dir, "survey_locations")
+    sources = read_table(spark, data_dir, "water_sources")
+    first, second = visits.randomSplit([0.5, 0.5], seed=3)
+    root = scratch()
+    target, quarantine = f"{root}/visits", f"{root}/quarantine"
+    assert loaders.merge_visit_batch(first, 0, locations, sources, target, quarantine)
+    # What such a stop leaves: marker folders without a marker.
+    for table in (target, quarantine):
+        Path(table, "_commits", "batch=1", "_temporary", "0").mkdir(parents=True)
+    assert not is_committed(spark, target, "batch", 1)
+    assert loaders.merge_visit_batch(second, 1, locations, sources, target, quarantine)
+    assert is_committed(spark, target, "batch", 1)
+    known = visits.join(locations.select("location_id"), "location_id").join(sources.select("source_id"), "source_id")
+    ids = [r[0] for r in loaders.read_visit_table(spark, target).select("record_id").collect()]
+    assert sorted(ids) == sorted(r[0] for r in known.select("record_id").distinct().collect())
+
+
 def test_visit_batch_repeats_are_found_across_the_id_range(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     locations = read_table(spark, data_dir, "survey_locations")

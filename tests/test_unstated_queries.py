@@ -6,8 +6,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.conftest import duck, scratch
-from wellspring import jobs
-from wellspring.plans import models, projects
+from wellspring import jobs, schemas
+from wellspring.plans import models, projects, relational, survey_quality
 from wellspring.plans.source_changes import resolve_source_id_chains
 from wellspring.sources.tables import Survey
 
@@ -142,6 +142,21 @@ def test_distinct_sources_within_error(spark, data_root):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_created_table_and_quarantine_hold_every_recommendation(spark, data_root):
+    survey, root = Survey(spark, f"{data_root}/sf0.001"), scratch()
+    made = relational.create_project_table(survey, f"{root}/projects", f"{root}/quarantine").count()
+    rejected = spark.read.parquet(f"{root}/quarantine")
+    assert rejected.where("reason is null").isEmpty()
+    assert made + rejected.count() == projects.recommendations(survey, keep=()).count()
+
+
+def test_copies_of_one_record_count_once(spark):
+    # Made-up copies of record 5 that disagree on the visit number.
+    visits = spark.createDataFrame([(5, "L", "S", 2, 1, None, 1), (5, "L", "S", 3, 1, None, 1)], schemas.VISITS)
+    found = {r["problem"]: r["count"] for r in survey_quality.check_visit_references(visits).collect()}
+    assert found == {"conflicting_copies": 2, "no_first_visit": 1}
+
+
 def test_heavy_hitter_locations_bounds(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     con = duck(data_dir)
@@ -212,8 +227,7 @@ def test_risk_model_scores_every_untested_well(spark, data_root):
     untested = jobs.untested_wells(spark, data_dir)
     assert scored.count() > 0
     assert scored.where((F.col("contamination_risk") < 0) | (F.col("contamination_risk") > 1)).count() == 0
-    named = untested.where(F.col("province_name").isNotNull() & F.col("town_name").isNotNull())
-    assert {r[0] for r in scored.select("source_id").collect()} == {r[0] for r in named.select("source_id").collect()}
+    assert {r[0] for r in scored.select("source_id").collect()} == {r[0] for r in untested.select("source_id").collect()}
 
 
 def test_risk_model_held_out_calibration(spark, data_root):

@@ -376,8 +376,8 @@ def named_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a typed project table in a new folder and insert the recommendations."""
-    location = workspace(spark, "create_table") + "/project_progress"
-    return relational.create_project_table(_survey(spark, data_dir), location)
+    root = workspace(spark, "create_table")
+    return relational.create_project_table(_survey(spark, data_dir), f"{root}/project_progress", f"{root}/quarantine")
 
 
 def filter_equal_ci(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,12 +78,3 @@ def join_dimension(
         F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))),
     )
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast `df` only after checking it has at most `max_rows` rows.
-
-    Larger inputs are returned unchanged and left to Spark's join choice.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

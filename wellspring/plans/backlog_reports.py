@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 
 from wellspring import schemas
 from wellspring.functions.labels import canonical, contains_text, folded, is_label
-from wellspring.operators.joins import bounded_broadcast
 from wellspring.operators.ranking import rank_within
 from wellspring.plans.access import PROVINCE_SOURCE_MIX_SQL
 
-# The price list is a short table of actions; broadcast it only up to this size.
-PRICE_LIST_MAX_ROWS = 10_000
-
 
 def prices(price_list: DataFrame) -> DataFrame:
-    return bounded_broadcast(price_list.select("improvement", "unit_cost_usd"), PRICE_LIST_MAX_ROWS)
+    return price_list.select("improvement", "unit_cost_usd")
 
 
 def uv_filter_projects(projects: DataFrame) -> DataFrame:

@@ -26,19 +26,20 @@ TOWN_RATE_PRIOR = 20.0
 
 
 def well_features(survey: Survey) -> DataFrame:
-    """One row per first-visited well: place, head count, queue and latest usable result."""
+    """One row per first-visited well: place, head count, queue and latest usable result.
+
+    The place may be unknown; such a well is scored from the rates that remain.
+    """
     wells = survey.sources.where(source_type() == "well").select("source_id", "number_of_people_served")
     visits = first_visit_records(survey, ("location_id", "source_id", "time_in_queue")).join(wells, "source_id")
-    located = locate(survey, visits, ["province_name", "town_name", "location_type"])
+    located = locate(survey, visits, ["province_name", "town_name", "location_type"], "left")
     first = pick_per_key(
         located, ["source_id"], [F.col("record_id")],
         ["province_name", "town_name", "location_type", "time_in_queue", "number_of_people_served"],
         latest=False,
     )
     latest = latest_pollution_result(survey.pollution).select("source_id", "result")
-    rows = first.join(latest, "source_id", "left").where(
-        F.col("province_name").isNotNull() & F.col("town_name").isNotNull()
-    )
+    rows = first.join(latest, "source_id", "left")
     return rows.select(
         "source_id", "province_name", "town_name",
         F.lower(F.trim(F.coalesce("location_type", F.lit("unknown")))).alias("location_type"),
@@ -123,7 +124,7 @@ def impute_people(sources: DataFrame, min_support: int = 3) -> DataFrame:
     `sources` has source_id, province_name, town_name, kind and
     number_of_people_served. The estimate uses the same town and type when
     at least `min_support` sources there have a count, else the same
-    province and type, else the type alone.
+    province and type under the same condition, else the type alone.
     """
     known = sources.where(F.col("number_of_people_served").isNotNull())
     levels = [
@@ -134,7 +135,8 @@ def impute_people(sources: DataFrame, min_support: int = 3) -> DataFrame:
     missing = sources.where(F.col("number_of_people_served").isNull())
     estimate, basis = None, None
     for name, keys in levels:
-        med = median_people(known, keys).where(F.col("_support") >= min_support).select(
+        least = 1 if name == "type" else min_support
+        med = median_people(known, keys).where(F.col("_support") >= least).select(
             *keys, F.col("_median").alias(f"_m_{name}")
         )
         missing = missing.join(med, keys, "left")

@@ -52,13 +52,14 @@ def create_view(survey: Survey) -> DataFrame:
 
 
 def named_subquery(survey: Survey) -> DataFrame:
-    """People served per province through a named subquery over the combined view."""
-    create_view(survey)
-    return survey.spark.sql(f"""
-        WITH province_totals AS (
-          SELECT province_name, SUM(number_of_people_served) AS total_ppl_serv
-          FROM {COMBINED_VIEW} GROUP BY province_name)
-        SELECT province_name, total_ppl_serv FROM province_totals WHERE province_name IS NOT NULL
+    """Per province: locations visited and the most sources any of them has, from a named count per location."""
+    register_views(survey)
+    return survey.spark.sql("""
+        WITH seen AS (SELECT location_id, COUNT(DISTINCT source_id) AS n FROM survey_visits GROUP BY location_id)
+        SELECT place.province_name, COUNT(*) AS visited_locations, MAX(seen.n) AS most_sources
+        FROM seen JOIN survey_locations AS place ON place.location_id = seen.location_id
+        WHERE place.province_name IS NOT NULL
+        GROUP BY place.province_name
     """)
 
 
@@ -78,20 +79,20 @@ CREATE TABLE {name} (
 """
 
 
-def create_project_table(survey: Survey, location: str) -> DataFrame:
+def create_project_table(survey: Survey, location: str, quarantine_path: str) -> DataFrame:
     """Create a typed project table at `location` and insert every valid recommendation.
 
     The insert lists its columns, so status, completion date and comments
     take their declared defaults (Backlog, NULL, NULL). IDs count from 1 in
-    the project order; rows breaking the table's rules are left out, since
-    the declared widths would reject the whole insert.
+    the project order. Rows breaking the table's rules, which would make the
+    whole insert fail, go to the quarantine with the reason.
     """
     spark = survey.spark
     name = f"project_progress_{uuid.uuid4().hex[:12]}"
     spark.sql(PROJECT_DDL.format(name=name, location=location))
-    rows = as_projects(recommendations(survey, keep=()))
-    valid = rows.where(first_broken_rule(project_rules()).isNull())
-    numbered = number_projects(valid, 0)
+    rows = as_projects(recommendations(survey, keep=())).withColumn("reason", first_broken_rule(project_rules()))
+    rows.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+    numbered = number_projects(rows.where(F.col("reason").isNull()).drop("reason"), 0)
     view = f"{name}_new"
     numbered.createOrReplaceTempView(view)
     cols = "project_id, source_id, address, town, province, source_type, improvement"
@@ -155,11 +156,12 @@ def join_composite_key(survey: Survey) -> DataFrame:
 
 # Reference SQL (DuckDB).
 SCAN_TABLE_SQL = "SELECT * FROM water_sources"
-NAMED_SUBQUERY_SQL = f"""
-WITH province_totals AS (
-  SELECT province_name, CAST(SUM(number_of_people_served) AS BIGINT) AS total_ppl_serv
-  FROM ({COMBINED_ROWS_SQL}) GROUP BY province_name)
-SELECT * FROM province_totals WHERE province_name IS NOT NULL
+NAMED_SUBQUERY_SQL = """
+SELECT province_name, COUNT(*) AS visited_locations, MAX(n) AS most_sources
+FROM (SELECT l.province_name, l.location_id, COUNT(DISTINCT v.source_id) AS n
+      FROM survey_locations l JOIN survey_visits v ON v.location_id = l.location_id
+      WHERE l.province_name IS NOT NULL GROUP BY 1, 2)
+GROUP BY province_name
 """
 FILTER_EQUAL_CI_SQL = "SELECT * FROM backlog_projects WHERE lower(trim(improvement)) = 'drill well'"
 FILTER_NOT_EQUAL_SQL = "SELECT * FROM well_pollution WHERE lower(trim(results)) <> 'clean'"

@@ -59,11 +59,14 @@ def check_project_sources(projects: DataFrame, sources: DataFrame) -> DataFrame:
 
 def check_visit_references(visits: DataFrame) -> DataFrame:
     """Repeated record IDs (identical or conflicting copies) and sources without a first visit."""
+    # Only the rows of repeated records are compared in full.
+    repeated = visits.groupBy("record_id").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
     whole = F.struct(*[F.col(c) for c in visits.columns])
-    per_record = visits.groupBy("record_id").agg(
+    copies = visits.join(repeated.select(F.col("record_id").alias("_id")), F.col("record_id").eqNullSafe(F.col("_id")), "left_semi")
+    per_record = copies.groupBy("record_id").agg(
         F.count(F.lit(1)).alias("count"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi")
     )
-    records = per_record.where(F.col("count") > 1).select(
+    records = per_record.select(
         F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.lit("repeated_record"))
         .otherwise(F.lit("conflicting_copies")).alias("problem"),
         "record_id",
@@ -71,10 +74,10 @@ def check_visit_references(visits: DataFrame) -> DataFrame:
         "count",
     )
     per_source = (
-        visits.select("record_id", "source_id", "visit_count")
-        .distinct()
+        visits.groupBy("source_id", "record_id")
+        .agg(F.max((F.col("visit_count") == 1).cast("int")).alias("_first"))
         .groupBy("source_id")
-        .agg(F.count(F.lit(1)).alias("count"), F.max((F.col("visit_count") == 1).cast("int")).alias("_first"))
+        .agg(F.count(F.lit(1)).alias("count"), F.max("_first").alias("_first"))
     )
     missing = per_source.where(F.coalesce(F.col("_first"), F.lit(0)) == 0).select(
         F.lit("no_first_visit").alias("problem"), F.lit(None).cast("long").alias("record_id"), "source_id", "count"
