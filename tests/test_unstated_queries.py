@@ -157,6 +157,18 @@ def test_copies_of_one_record_count_once(spark):
     assert found == {"conflicting_copies": 2, "no_first_visit": 1}
 
 
+def test_jobs_offer_the_other_readings(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    usual, inclusive = (jobs.recommend_improvement(spark, data_dir, inclusive_queue=x) for x in (False, True))
+    count = lambda rows, condition: rows.where(condition).count()
+    # Taps queued for exactly 30 minutes have an action in the second reading only.
+    gained = count(inclusive, "improvement = 'Install 1 taps nearby'") - count(usual, "improvement = 'Install 1 taps nearby'")
+    assert gained == count(usual, "improvement is null") - count(inclusive, "improvement is null") > 0
+    first = jobs.rank_drill_projects(spark, data_dir, descending=True).where("people_rank = 1").groupBy("province").agg(F.max("number_of_people_served").alias("top"))
+    most = jobs.rank_drill_projects(spark, data_dir).groupBy("province").agg(F.max("number_of_people_served").alias("most"))
+    assert first.join(most, "province").where("top <> most").isEmpty()
+
+
 def test_heavy_hitter_locations_bounds(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     con = duck(data_dir)

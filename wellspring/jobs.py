@@ -120,8 +120,8 @@ def sources_to_improve(spark: SparkSession, data_dir: str) -> DataFrame:
     return projects.sources_to_improve(_survey(spark, data_dir))
 
 
-def recommend_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return projects.recommend_improvement(_survey(spark, data_dir))
+def recommend_improvement(spark: SparkSession, data_dir: str, inclusive_queue: bool = False) -> DataFrame:
+    return projects.recommend_improvement(_survey(spark, data_dir), inclusive_queue)
 
 
 def project_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +173,10 @@ def total_upgrade_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog_reports.total_upgrade_cost(survey.projects, survey.prices)
 
 
-def rank_drill_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_drill_projects(spark: SparkSession, data_dir: str, descending: bool = False) -> DataFrame:
+    """Drilling projects ranked by people served: fewest first, or greatest need first with `descending`."""
     survey = _survey(spark, data_dir)
-    return backlog_reports.rank_drill_projects(survey.projects, survey.sources)
+    return backlog_reports.rank_drill_projects(survey.projects, survey.sources, descending)
 
 
 def cost_by_province(spark: SparkSession, data_dir: str) -> DataFrame:

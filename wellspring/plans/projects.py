@@ -35,16 +35,19 @@ def sources_to_improve(survey: Survey) -> DataFrame:
     return candidate_rows(survey).select(*CANDIDATE_COLUMNS)
 
 
-def recommendations(survey: Survey, keep=("record_id",)) -> DataFrame:
-    """Candidates with the action the rules prescribe (NULL when no rule fits)."""
+def recommendations(survey: Survey, keep=("record_id",), inclusive_queue: bool = False) -> DataFrame:
+    """Candidates with the action the rules prescribe (NULL when no rule fits).
+
+    With `inclusive_queue` a shared tap queued for exactly one block also gets a new tap.
+    """
     return candidate_rows(survey).select(
         "source_id", "address", "town_name", "province_name", "type_of_water_source",
-        improvement().alias("improvement"), *keep,
+        improvement(inclusive_queue=inclusive_queue).alias("improvement"), *keep,
     )
 
 
-def recommend_improvement(survey: Survey) -> DataFrame:
-    return recommendations(survey, keep=())
+def recommend_improvement(survey: Survey, inclusive_queue: bool = False) -> DataFrame:
+    return recommendations(survey, keep=(), inclusive_queue=inclusive_queue)
 
 
 def as_projects(recs: DataFrame) -> DataFrame:
