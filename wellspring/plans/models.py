@@ -50,8 +50,12 @@ def well_features(survey: Survey) -> DataFrame:
     )
 
 
-def with_town_rates(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Add the smoothed contamination rate of each well's town among `training` wells."""
+def with_town_rates(rows: DataFrame, training: DataFrame, own: bool = False) -> DataFrame:
+    """Add the smoothed contamination rate of each well's town among `training` wells.
+
+    With `own`, `rows` are training wells themselves, and each is left out of
+    its own town's rate, so that the rate does not give its label away.
+    """
     province = training.groupBy("province_name").agg(F.avg("label").alias("_p_rate"))
     town = training.groupBy("province_name", "town_name").agg(
         F.sum("label").alias("_bad"), F.count(F.lit(1)).alias("_tested")
@@ -59,6 +63,8 @@ def with_town_rates(rows: DataFrame, training: DataFrame) -> DataFrame:
     overall = training.agg(F.avg("label")).first()[0] or 0.0
     out = rows.join(province, "province_name", "left").join(town, ["province_name", "town_name"], "left")
     prior = F.coalesce(F.col("_p_rate"), F.lit(overall))
+    if own:
+        out = out.withColumn("_bad", F.col("_bad") - F.col("label")).withColumn("_tested", F.col("_tested") - 1)
     rate = (F.coalesce(F.col("_bad"), F.lit(0.0)) + F.lit(TOWN_RATE_PRIOR) * prior) / (
         F.coalesce(F.col("_tested"), F.lit(0)) + F.lit(TOWN_RATE_PRIOR)
     )
@@ -78,7 +84,7 @@ def risk_pipeline() -> Pipeline:
 
 
 def fit_risk_model(training: DataFrame):
-    return risk_pipeline().fit(with_town_rates(training, training))
+    return risk_pipeline().fit(with_town_rates(training, training, own=True))
 
 
 def score_wells(model, training: DataFrame, wells: DataFrame) -> DataFrame:
