@@ -17,10 +17,13 @@ from wellspring.plans import (
     backlog_reports,
     first_visits,
     programme,
+    project_table,
     projects,
     relational,
     source_changes,
+    source_repairs,
     survey_quality,
+    work_plans,
 )
 from wellspring.sources import loaders
 
@@ -100,6 +103,12 @@ CASES = {
     "stalled_projects": programme.STALLED_PROJECTS_SQL,
     "town_improvement_plan": programme.TOWN_IMPROVEMENT_PLAN_SQL,
     "employee_visit_anomalies": audits.EMPLOYEE_VISIT_ANOMALIES_SQL,
+    "maintain_project_table": project_table.MAINTAIN_PROJECT_TABLE_SQL,
+    "costed_work_plan": work_plans.COSTED_WORK_PLAN_SQL,
+    "need_against_plan": work_plans.NEED_AGAINST_PLAN_SQL,
+    "outdated_tap_counts": work_plans.OUTDATED_TAP_COUNTS_SQL,
+    "suggest_project_sources": source_repairs.SUGGEST_PROJECT_SOURCES_SQL,
+    "employee_visit_anomalies_by_source_type": audits.EMPLOYEE_VISIT_ANOMALIES_BY_SOURCE_TYPE_SQL,
 }
 
 

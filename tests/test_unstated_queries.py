@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of
 from tests.conftest import duck, scratch
 from wellspring import jobs, schemas
 from wellspring.plans import models, projects, relational, survey_quality
 from wellspring.plans.source_changes import resolve_source_id_chains
+from wellspring.sources.kept_table import read_latest
 from wellspring.sources.tables import Survey
 
 
@@ -195,9 +197,10 @@ def test_refresh_backlog_adds_nothing_on_rerun(spark, data_root):
     ids = [r[0] for r in first.select("project_id").orderBy("project_id").collect()]
     top = survey.projects.agg(F.max("project_id")).first()[0]
     assert ids == list(range(top + 1, top + 1 + added))
-    held = survey.projects.unionByName(spark.read.parquet(table))
-    again = projects.refresh_backlog(survey, held, f"{root}/projects2", quarantine)
-    assert again.count() == 0
+    held = read_latest(spark, table, schemas.PROJECTS)
+    assert held.count() == survey.projects.count() + added
+    assert projects.refresh_backlog(survey, held, table, quarantine).count() == 0
+    assert rows_of(read_latest(spark, table, schemas.PROJECTS)) == rows_of(held)
 
 
 def test_refresh_backlog_pairs_match_brute_force(spark, data_root):
@@ -209,7 +212,7 @@ def test_refresh_backlog_pairs_match_brute_force(spark, data_root):
     want = {(s, i) for s, i in recs if (s, i.strip().lower() if i is not None else None) not in held}
     root = scratch()
     got = projects.refresh_backlog(survey, survey.projects, f"{root}/p", f"{root}/q")
-    quarantined = spark.read.parquet(f"{root}/q").count()
+    quarantined = read_latest(spark, f"{root}/q", schemas.PROJECTS).count()
     assert {(r[0], r[1]) for r in got.select("source_id", "improvement").collect()} <= want
     assert got.count() + quarantined == len(want)
 

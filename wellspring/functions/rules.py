@@ -41,6 +41,12 @@ def needs_work(
     )
 
 
+def new_taps(queue: Column, block: int = schemas.QUEUE_BLOCK_MINUTES, inclusive_queue: bool = False) -> Column:
+    """New taps a queue calls for: one per whole block when it is longer than one, else 0."""
+    long_queue = (queue >= block) if inclusive_queue else (queue > block)
+    return F.when(long_queue, queue_blocks(queue, block)).otherwise(F.lit(0))
+
+
 def improvement(
     type_col: Column | str = "type_of_water_source",
     results: Column | str = "results",

@@ -18,12 +18,15 @@ from wellspring.plans import (
     first_visits,
     models,
     programme,
+    project_table,
     projects,
     relational,
     source_changes,
+    source_repairs,
     survey_quality,
+    work_plans,
 )
-from wellspring.session import workspace
+from wellspring.session import project_folder, workspace
 from wellspring.sources import loaders
 from wellspring.sources.tables import Survey, read_table, table_path, write_table
 
@@ -125,24 +128,32 @@ def recommend_improvement(spark: SparkSession, data_dir: str, inclusive_queue: b
 
 
 def project_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every recommendation to a project table continuing the stored project IDs."""
-    root = workspace(spark, "project_backlog")
+    """Add every recommendation to the project table as a new project; returns the added rows."""
+    root = project_folder(spark, "project_backlog")
     return projects.project_backlog(_survey(spark, data_dir), f"{root}/projects", f"{root}/quarantine")
 
 
 def refresh_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append recommendations the stored project table does not hold yet."""
+    """Add recommendations the project table does not hold yet; returns the added rows."""
     survey = _survey(spark, data_dir)
-    root = workspace(spark, "refresh_backlog")
+    root = project_folder(spark, "refresh_backlog")
     return projects.refresh_backlog(survey, survey.projects, f"{root}/projects", f"{root}/quarantine")
 
 
 def record_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = _survey(spark, data_dir)
-    root = workspace(spark, "record_progress")
+    root = project_folder(spark, "record_progress")
     return projects.record_progress(survey.projects, survey.reports, f"{root}/projects", f"{root}/quarantine")
 
 
+def maintain_project_table(spark: SparkSession, data_dir: str, inclusive_queue: bool = False) -> DataFrame:
+    """Carry source changes, new recommendations and progress reports into the project table; returns all of it."""
+    root = project_folder(spark, "maintain_project_table")
+    return project_table.maintain_project_table(
+        _survey(spark, data_dir), f"{root}/projects", f"{root}/quarantine", inclusive_queue
+    )
+
+
 def rejected_progress_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = _survey(spark, data_dir)
     return projects.rejected_progress_reports(survey.projects, survey.reports)
@@ -202,6 +213,25 @@ def province_programme_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog_reports.province_programme_summary(shares, survey.projects, survey.prices)
 
 
+def costed_work_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return work_plans.costed_work_plan(survey.projects, survey.sources, survey.prices)
+
+
+def need_against_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return work_plans.need_against_plan(_survey(spark, data_dir))
+
+
+def outdated_tap_counts(spark: SparkSession, data_dir: str, inclusive_queue: bool = False) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return work_plans.outdated_tap_counts(survey.visits, survey.sources, inclusive_queue)
+
+
+def suggest_project_sources(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return source_repairs.suggest_project_sources(survey.projects, survey.sources, max_distance)
+
+
 # Checks and diagnostics.
 
 def check_project_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,5 +456,9 @@ def town_improvement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return programme.town_improvement_plan(survey.projects, survey.sources, survey.prices)
 
 
+def employee_visit_anomalies_by_source_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.employee_visit_anomalies_by_source_type(_survey(spark, data_dir))
+
+
 def employee_visit_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.employee_visit_anomalies(_survey(spark, data_dir))

@@ -19,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellspring.functions.labels import source_type
 from wellspring.operators.joins import heavy_keys, join_dimension
-from wellspring.operators.sketches import histogram_quantiles
-from wellspring.plans.first_visits import first_visit_records
+from wellspring.operators.sketches import histogram_medians, histogram_quantiles
+from wellspring.plans.first_visits import first_visit_records, first_visits_with_sources, locate
 from wellspring.sources.tables import Survey
 
 
@@ -86,6 +87,61 @@ def employee_visit_anomalies(survey: Survey, spread_factor: float = 3.0, min_min
     )
 
 
+def employee_visit_anomalies_by_source_type(
+    survey: Survey, spread_factor: float = 3.0, min_minutes: int = 30
+) -> DataFrame:
+    """First visits far from the typical queue of their location and source type.
+
+    Comparing within a source type keeps a busy shared tap from standing out
+    among home taps. Here a median of an even number of queues is the mean of
+    the middle two. Visits to unknown locations or sources are left out.
+    """
+    columns = ("assigned_employee_id", "time_in_queue")
+    visits = locate(survey, first_visits_with_sources(survey, columns), []).select(
+        "record_id", "assigned_employee_id", "location_id", "source_id", source_type().alias("source_type"),
+        "time_in_queue",
+    ).withColumn("_place", F.to_json(F.struct("location_id", "source_type"))).checkpoint(eager=True)
+    timed = visits.where(F.col("time_in_queue").isNotNull())
+    counts = timed.groupBy("_place", "time_in_queue").agg(F.count(F.lit(1)).alias("_n"))
+    typical = histogram_medians(counts, "_place", "time_in_queue", "_n", "typical_queue")
+    distance = F.abs(F.col("time_in_queue") - F.col("typical_queue"))
+    distances = counts.join(typical, "_place").groupBy("_place", distance.alias("_distance")).agg(F.sum("_n").alias("_n"))
+    norms = typical.join(histogram_medians(distances, "_place", "_distance", "_n", "spread"), "_place")
+    flagged = join_dimension(timed, norms, "_place", "inner", heavy_keys(timed, "_place")).where(
+        (distance > min_minutes) & (distance > F.col("spread") * spread_factor)
+    ).checkpoint(eager=True)
+    workers = visits.groupBy("assigned_employee_id").agg(F.count(F.lit(1)).alias("employee_first_visits")).join(
+        flagged.groupBy("assigned_employee_id").agg(F.count(F.lit(1)).alias("employee_flagged")),
+        "assigned_employee_id",
+    )
+    return join_dimension(
+        flagged, workers, "assigned_employee_id", "left", heavy_keys(flagged, "assigned_employee_id")
+    ).select(
+        "record_id", "assigned_employee_id", "location_id", "source_id", "source_type", "time_in_queue",
+        "typical_queue", "spread", "employee_first_visits", "employee_flagged",
+    )
+
+
+# Reference SQL (DuckDB), for the default factor 3 and floor of 30 minutes.
+EMPLOYEE_VISIT_ANOMALIES_BY_SOURCE_TYPE_SQL = """
+WITH visits AS (
+  SELECT DISTINCT v.record_id, v.assigned_employee_id, v.location_id, v.source_id,
+         lower(trim(s.type_of_water_source)) AS source_type, v.time_in_queue
+  FROM survey_visits v JOIN survey_locations USING (location_id) JOIN water_sources s ON s.source_id = v.source_id
+  WHERE v.visit_count = 1
+), placed AS (
+  SELECT *, median(time_in_queue) OVER (PARTITION BY location_id, source_type) AS typical_queue,
+         count(*) OVER (PARTITION BY assigned_employee_id) AS employee_first_visits
+  FROM visits
+), spreads AS (
+  SELECT *, median(abs(time_in_queue - typical_queue)) OVER (PARTITION BY location_id, source_type) AS spread
+  FROM placed
+)
+SELECT record_id, assigned_employee_id, location_id, source_id, source_type, time_in_queue, typical_queue, spread,
+       employee_first_visits, count(*) OVER (PARTITION BY assigned_employee_id) AS employee_flagged
+FROM spreads WHERE abs(time_in_queue - typical_queue) > 30 AND abs(time_in_queue - typical_queue) > 3 * spread
+"""
+
 # Reference SQL (DuckDB), for the default factor 3 and floor of 30 minutes.
 EMPLOYEE_VISIT_ANOMALIES_SQL = """
 WITH visits AS (

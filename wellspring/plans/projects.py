@@ -18,6 +18,7 @@ from wellspring.functions.rules import improvement, needs_work
 from wellspring.operators.integrity import apply_defaults, assign_ids, first_broken_rule
 from wellspring.operators.latest import pick_per_key
 from wellspring.plans.first_visits import COMBINED_ROWS_SQL, locate, tested_first_visits
+from wellspring.sources.kept_table import write_version
 from wellspring.sources.tables import Survey
 
 CANDIDATE_COLUMNS = (
@@ -117,21 +118,19 @@ def load_projects(
     quarantine_path: str,
     order=ID_ORDER,
 ) -> DataFrame:
-    """Append candidate projects to the project table and return the appended rows.
+    """Add candidate projects to the project table and return the added rows.
 
     Rows breaking the table's rules go to the quarantine with a reason; the
-    rest are numbered after the greatest existing ID, validated, and only
-    then appended (an append creates the table when it is absent, with its
-    schema even when no row is added). A rejected load writes nothing.
+    rest are numbered after the greatest existing ID and validated. Then the
+    existing rows and the new ones become the next version of the table, in
+    one step: a load that is rejected or stopped leaves the table as it was.
     """
     tagged = candidates.withColumn("reason", first_broken_rule(project_rules())).checkpoint(eager=True)
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    rejected = tagged.where(F.col("reason").isNotNull())
     after = greatest_id(existing)
-    numbered = number_projects(valid, after, order)
+    numbered = number_projects(tagged.where(F.col("reason").isNull()).drop("reason"), after, order)
     validate_new_projects(numbered, after)
-    numbered.write.mode("append").parquet(table_path)
-    rejected.write.mode("append").parquet(quarantine_path)
+    write_version(tagged.where(F.col("reason").isNotNull()), quarantine_path)
+    write_version(existing.select(*schemas.PROJECT_COLUMNS).unionByName(numbered), table_path)
     return numbered
 
 
@@ -140,16 +139,15 @@ def project_backlog(survey: Survey, table_path: str, quarantine_path: str) -> Da
     return load_projects(as_projects(recommendations(survey, keep=())), survey.projects, table_path, quarantine_path)
 
 
-def new_recommendations(survey: Survey, held: DataFrame) -> DataFrame:
-    """Distinct (source_id, improvement) recommendations the project table does not hold.
+def new_recommendations(recs: DataFrame, held: DataFrame) -> DataFrame:
+    """Distinct (source_id, improvement) pairs of `recs` that the project table does not hold.
 
     A project holds one when its source_id is equal and its improvement is
     equal after trimming and ignoring case (two NULLs are equal). The place
     and type come from the recommending first visit with the smallest record_id.
     """
-    recs = recommendations(survey).withColumn("_action", folded("improvement"))
     first = pick_per_key(
-        recs,
+        recs.withColumn("_action", folded("improvement")),
         ["source_id", "_action", "improvement"],
         [F.col("record_id")],
         ["address", "town_name", "province_name", "type_of_water_source"],
@@ -161,8 +159,8 @@ def new_recommendations(survey: Survey, held: DataFrame) -> DataFrame:
 
 
 def refresh_backlog(survey: Survey, held: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Append only recommendations not already held; a rerun right after adds nothing."""
-    rows = as_projects(new_recommendations(survey, held))
+    """Add only recommendations not already held; a rerun right after adds nothing."""
+    rows = as_projects(new_recommendations(recommendations(survey), held))
     order = ("source_id", "improvement", "address", "town", "province")
     return load_projects(rows, held, table_path, quarantine_path, order)
 
@@ -180,8 +178,10 @@ def tag_reports(projects: DataFrame, reports: DataFrame, require_completion_date
 
     Rows sharing a report_id are identical copies, so ``distinct`` keeps one.
     """
-    known = projects.select("project_id", F.lit(True).alias("_known")).dropDuplicates(["project_id"])
-    rows = reports.distinct().join(known, "project_id", "left")
+    known = projects.select(F.col("project_id").alias("_key"), F.lit(True).alias("_known")).dropDuplicates(["_key"])
+    # Reports without a project need no match; a key of their own keeps them from meeting in one task.
+    key = F.coalesce("project_id", F.xxhash64("report_id"))
+    rows = reports.distinct().withColumn("_key", key).join(known, "_key", "left").drop("_key")
     status_ok = in_labels("source_status", schemas.STATUS_LABELS)
     reason = (
         F.when(F.col("project_id").isNull(), F.lit(MISSING_PROJECT))
@@ -229,24 +229,22 @@ def apply_reports(projects: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def record_progress(projects: DataFrame, reports: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Apply valid reports, quarantine the rest, write the updated table to `table_path`."""
+    """Apply valid reports, quarantine the rest, and keep the result as the table's next version."""
     tagged = tag_reports(projects, reports).checkpoint(eager=True)
-    tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+    write_version(tagged.where(F.col("reason").isNotNull()), quarantine_path)
     winners = winning_reports(tagged.where(F.col("reason").isNull()))
-    updated = apply_reports(projects, winners)
-    updated.write.mode("errorifexists").parquet(table_path)
-    return projects.sparkSession.read.schema(schemas.PROJECTS).parquet(table_path)
+    return write_version(apply_reports(projects, winners), table_path)
 
 
 # Reference SQL (DuckDB).
-_CANDIDATES = f"""
+CANDIDATES_SQL = f"""
 SELECT * FROM ({COMBINED_ROWS_SQL})
 WHERE (results IS NOT NULL AND lower(trim(results)) <> 'clean')
    OR kind IN ('river', 'tap_in_home_broken')
    OR (kind = 'shared_tap' AND time_in_queue >= 30)
 """
 
-_ACTION = """
+ACTION_SQL = """
 CASE WHEN kind = 'well' AND lower(trim(results)) = 'contaminated: biological' THEN 'Install UV filter'
      WHEN kind = 'well' AND lower(trim(results)) = 'contaminated: chemical' THEN 'Install RO filter'
      WHEN kind = 'river' THEN 'Drill well'
@@ -258,19 +256,19 @@ END
 
 SOURCES_TO_IMPROVE_SQL = f"""
 SELECT address, province_name, town_name, type_of_water_source, source_id, results, time_in_queue
-FROM ({_CANDIDATES})
+FROM ({CANDIDATES_SQL})
 """
 
 RECOMMEND_IMPROVEMENT_SQL = f"""
-SELECT source_id, address, town_name, province_name, type_of_water_source, {_ACTION} AS improvement
-FROM ({_CANDIDATES})
+SELECT source_id, address, town_name, province_name, type_of_water_source, {ACTION_SQL} AS improvement
+FROM ({CANDIDATES_SQL})
 """
 
 PROJECT_BACKLOG_SQL = f"""
 WITH r AS (
   SELECT source_id, address, town_name AS town, province_name AS province,
-         type_of_water_source AS source_type, {_ACTION} AS improvement
-  FROM ({_CANDIDATES})
+         type_of_water_source AS source_type, {ACTION_SQL} AS improvement
+  FROM ({CANDIDATES_SQL})
 ), ok AS (
   SELECT * FROM r
   WHERE source_id IS NOT NULL AND length(source_id) <= 20
@@ -322,15 +320,15 @@ REJECTED_PROGRESS_REPORTS_SQL = f"SELECT * FROM ({_REPORT_REASONS_SQL}) WHERE re
 
 
 FIRST_RECOMMENDATIONS_SQL = f"""
-SELECT source_id, {_ACTION} AS improvement, min(record_id) AS first_record_id
-FROM ({_CANDIDATES}) GROUP BY 1, 2
+SELECT source_id, {ACTION_SQL} AS improvement, min(record_id) AS first_record_id
+FROM ({CANDIDATES_SQL}) GROUP BY 1, 2
 """
 
 REFRESH_BACKLOG_SQL = f"""
 WITH r AS (
   SELECT source_id, address, town_name AS town, province_name AS province,
-         type_of_water_source AS source_type, {_ACTION} AS improvement, record_id
-  FROM ({_CANDIDATES})
+         type_of_water_source AS source_type, {ACTION_SQL} AS improvement, record_id
+  FROM ({CANDIDATES_SQL})
 ), firsts AS (
   SELECT source_id, improvement,
          arg_min(struct_pack(address := address, town := town, province := province, source_type := source_type),

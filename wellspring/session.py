@@ -27,3 +27,17 @@ def shared_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/wellspring/{label}-{uuid.uuid4().hex[:12]}"
+
+
+#: Session setting that names the shared folder of a project table that lasts between jobs.
+PROJECTS_SETTING = "spark.wellspring.projects"
+
+
+def lasting_projects(spark: SparkSession) -> str | None:
+    """The folder of the lasting project table, or None where the session names none."""
+    return spark.conf.get(PROJECTS_SETTING, None)
+
+
+def project_folder(spark: SparkSession, label: str) -> str:
+    """Where a job keeps the project table: the lasting folder, else a fresh one for this run."""
+    return lasting_projects(spark) or workspace(spark, label)

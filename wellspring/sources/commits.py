@@ -60,3 +60,12 @@ def read_committed(spark: SparkSession, path: str, schema: T.StructType, unit: s
         return spark.createDataFrame([], full).drop(ATTEMPT)
     kept = data.join(commits, [unit, ATTEMPT], "left_semi")
     return kept.select(*schema.fieldNames(), unit)
+
+
+def latest_unit(spark: SparkSession, path: str, unit: str) -> tuple[int, str] | None:
+    """The greatest committed unit under `path` and the folder of its rows, or None."""
+    commits = _read_if_there(lambda: spark.read.schema(f"{ATTEMPT} string, {unit} long").json(f"{path}/{COMMITS}"))
+    if commits is None:
+        return None
+    row = commits.where(F.col(ATTEMPT).isNotNull()).orderBy(F.col(unit).desc()).first()
+    return None if row is None else (row[unit], f"{path}/{unit}={row[unit]}/{ATTEMPT}={row[ATTEMPT]}")

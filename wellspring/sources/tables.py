@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspring import schemas
+from wellspring.session import lasting_projects
+from wellspring.sources.kept_table import read_latest
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -74,7 +76,13 @@ class Survey:
 
     @property
     def projects(self) -> DataFrame:
-        return self.table("backlog_projects")
+        """The lasting project table where the session names one that exists, else the stored projects."""
+        def newest() -> DataFrame | None:
+            root = lasting_projects(self.spark)
+            return read_latest(self.spark, f"{root}/projects", schemas.PROJECTS) if root else None
+
+        kept = self.memo("lasting_projects", newest)
+        return self.table("backlog_projects") if kept is None else kept
 
     @property
     def reports(self) -> DataFrame:
