@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +30,9 @@ REMEMBERED = 500_000
 #: Words of printable ASCII and precomposed Latin letters need no Unicode normalization.
 PLAIN = r"[\x21-\x7EÀ-ɏ]+"
 
+#: Marks that close a word; a run of them is one piece.
+MARKS = ".,;:!?"
+
 
 class WordIds:
     """Token ids of texts for vocabularies that lower-case and drop white space.
@@ -51,25 +54,34 @@ class WordIds:
         self.special = [t["content"].lower().encode() for t in settings["added_tokens"]]
         self.pieces, self.plain = regex.compile(cut["pattern"]["Regex"]).findall, regex.compile(PLAIN).fullmatch
 
-    def _cut(self, word: str) -> tuple[str, ...] | list[str]:
-        """The pieces of a lower-case word; most are letters with at most a closing mark."""
-        stem = word.rstrip(".,;:!?")
+    def _cut(self, word: bytes) -> tuple[bytes, ...] | None:
+        """The lower-case pieces of a word, or None where the library has to encode it.
+
+        Most words are ASCII letters with at most a closing mark.
+        """
+        stem = word.rstrip(MARKS.encode())
         if stem.isalpha():
-            return (stem,) if len(stem) == len(word) else (stem, word[len(stem) :])
-        return self.pieces(word)
+            return (stem.lower(),) if len(stem) == len(word) else (stem.lower(), word[len(stem) :])
+        text = word.decode()
+        if not word.isascii() and not self.plain(text):
+            return None
+        text = text.lower()
+        letters = text.rstrip(MARKS)
+        if letters.isalpha():
+            return (letters.encode(), text[len(letters) :].encode()) if len(letters) < len(text) else (text.encode(),)
+        return tuple(piece.encode() for piece in self.pieces(text))
 
     def _learn(self, words: list[bytes], special: set[bytes]) -> None:
-        texts = [word.decode() for word in words]
-        plain = [(word.isascii() or self.plain(text) is not None) and word not in special for word, text in zip(words, texts)]
-        cut = [self._cut(text.lower()) if ok else () for text, ok in zip(texts, plain)]
-        new = list(set().union(*cut))
-        symbols, sizes = self.merger.merge([p.encode() for p in new])
+        known = self.known
+        cut = {word: pieces for word in words if word not in special and (pieces := self._cut(word)) is not None}
+        new = list(set(chain.from_iterable(cut.values())).difference(known))
+        symbols, sizes = self.merger.merge(new)
         data, ends = symbols.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
-        ids = {p: data[a:b] for p, a, b in zip(new, [0, *ends], ends)}
-        self.known.update((word, ids[p[0]] if len(p) == 1 else b"".join(map(ids.__getitem__, p))) for word, p in zip(words, cut))
-        other = [i for i, ok in enumerate(plain) if not ok]
-        coded = self.library.encode_batch([texts[i] for i in other], add_special_tokens=False)
-        self.known.update((words[i], np.array(c.ids, dtype="<u4").tobytes()) for i, c in zip(other, coded))
+        known.update((piece, data[a:b]) for piece, a, b in zip(new, [0, *ends], ends))
+        known.update((word, b"".join([known[x] for x in p])) for word, p in cut.items() if len(p) > 1 or p[0] != word)
+        other = [word for word in words if word not in cut]
+        coded = self.library.encode_batch([word.decode() for word in other], add_special_tokens=False)
+        known.update((word, np.array(c.ids, dtype="<u4").tobytes()) for word, c in zip(other, coded))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
@@ -100,11 +112,12 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1)
     id alone. Every row is packed, repeated rows and null ids included; an
     empty table gives no pieces; other columns are ignored.
     """
-    spec, end = Path(vocabulary).read_text(encoding="utf-8"), np.array([end_id], dtype="<u4").tobytes()
+    # Prepared once; every task gets a copy of its own.
+    words, end = WordIds(Path(vocabulary).read_text(encoding="utf-8")), np.array([end_id], dtype="<u4").tobytes()
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, at = WordIds(spec), TaskContext.get().partitionId(), 0
+        part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first, texts in text_groups(batch):
                 ids = [x + end for x in words.encode(texts)]
