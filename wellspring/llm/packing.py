@@ -71,15 +71,17 @@ class WordIds:
             return (letters.encode(), text[len(letters) :].encode()) if len(letters) < len(text) else (text.encode(),)
         return tuple(piece.encode() for piece in self.pieces(text))
 
-    def _learn(self, words: list[bytes], special: set[bytes]) -> None:
+    def _learn(self, words: set[bytes], special: set[bytes]) -> None:
         known = self.known
-        cut = {word: pieces for word in words if word not in special and (pieces := self._cut(word)) is not None}
-        new = list(set(chain.from_iterable(cut.values())).difference(known))
+        whole = {word for word in words if word.isalpha() and word.islower()} - special
+        rest = words - whole
+        cut = {word: pieces for word in rest - special if (pieces := self._cut(word)) is not None}
+        new = list(whole.union(chain.from_iterable(cut.values())).difference(known))
         symbols, sizes = self.merger.merge(new)
         data, ends = symbols.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
         known.update((piece, data[a:b]) for piece, a, b in zip(new, [0, *ends], ends))
         known.update((word, b"".join([known[x] for x in p])) for word, p in cut.items() if len(p) > 1 or p[0] != word)
-        other = [word for word in words if word not in cut]
+        other = [word for word in rest if word not in cut]
         coded = self.library.encode_batch([word.decode() for word in other], add_special_tokens=False)
         known.update((word, np.array(c.ids, dtype="<u4").tobytes()) for word, c in zip(other, coded))
 
@@ -97,7 +99,7 @@ class WordIds:
                 cut.append(low.split())
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := list(set().union(*cut).difference(self.known)):
+        if new := set().union(*cut).difference(self.known):
             self._learn(new, special)
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
