@@ -33,7 +33,7 @@ def test_daily_visits_with_compaction(spark, data_dir):
     locations = read_table(spark, data_dir, "survey_locations")
     result = staged(
         deliver,
-        lambda: visits.daily_visits(spark, f"{folder}/*", locations, f"{out}/t", f"{out}/c", compact_every=2),
+        lambda: visits.daily_visits(spark, f"{folder}/*", locations, f"{out}/t", f"{out}/c", files_per_batch=1, compact_every=2),
     )
     assert rows_of(result) == sql_rows(duck(data_dir), visits.DAILY_VISITS_SQL)
     # Five batches: compactions after the second and the fourth; the fifth is read on top.
@@ -46,7 +46,7 @@ def test_province_mix_with_compaction(spark, data_dir):
     survey = Survey(spark, data_dir)
     result = staged(
         deliver,
-        lambda: visits.province_source_mix(spark, f"{folder}/*", survey, f"{out}/t", f"{out}/c", compact_every=2),
+        lambda: visits.province_source_mix(spark, f"{folder}/*", survey, f"{out}/t", f"{out}/c", files_per_batch=1, compact_every=2),
     )
     assert rows_of(result) == sql_rows(duck(data_dir), access.PROVINCE_SOURCE_MIX_SQL)
     assert compacted_upto(spark, f"{out}/t") == 3
@@ -58,7 +58,7 @@ def test_recommendations_with_compaction(spark, data_dir):
     survey = Survey(spark, data_dir)
     result = staged(
         deliver,
-        lambda: visits.recommendations(spark, f"{folder}/*", survey, f"{out}/t", f"{out}/c", compact_every=2),
+        lambda: visits.recommendations(spark, f"{folder}/*", survey, f"{out}/t", f"{out}/c", files_per_batch=1, compact_every=2),
     )
     assert rows_of(result) == sql_rows(duck(data_dir), projects.FIRST_RECOMMENDATIONS_SQL)
     assert compacted_upto(spark, f"{out}/t") == 3
@@ -71,7 +71,7 @@ def test_progress_merge_with_compaction(spark, data_dir):
     result = staged(
         deliver,
         lambda: progress.merge_progress(
-            spark, f"{folder}/*", stored, f"{out}/u", f"{out}/q", f"{out}/c", compact_every=2
+            spark, f"{folder}/*", stored, f"{out}/u", f"{out}/q", f"{out}/c", files_per_batch=1, compact_every=2
         ),
     )
     assert rows_of(result) == sql_rows(duck(data_dir), projects.RECORD_PROGRESS_SQL)
@@ -87,7 +87,7 @@ def test_alerts_with_compaction_match_uncompacted(spark, data_dir):
         results.append(rows_of(staged(
             deliver,
             lambda: alerts.contamination_alerts(
-                spark, f"{folder}/*", sources, f"{out}/t", f"{out}/c", compact_every=every
+                spark, f"{folder}/*", sources, f"{out}/t", f"{out}/c", files_per_batch=1, compact_every=every
             ),
         )))
     assert results[0] == results[1]

@@ -53,7 +53,7 @@ def data_dir(data_root):
 def test_ingest_visits(spark, data_dir):
     folder, deliver = arrive(spark, data_dir, "survey_visits")
     out = scratch()
-    result = staged(deliver, lambda: visits.ingest_visits(spark, f"{folder}/*", f"{out}/t", f"{out}/c"))
+    result = staged(deliver, lambda: visits.ingest_visits(spark, f"{folder}/*", f"{out}/t", f"{out}/c", files_per_batch=1))
     assert rows_of(result) == sql_rows(duck(data_dir), visits.INGEST_VISITS_SQL)
 
 
@@ -61,7 +61,7 @@ def test_daily_visits(spark, data_dir):
     folder, deliver = arrive(spark, data_dir, "survey_visits")
     out = scratch()
     locations = read_table(spark, data_dir, "survey_locations")
-    result = staged(deliver, lambda: visits.daily_visits(spark, f"{folder}/*", locations, f"{out}/t", f"{out}/c"))
+    result = staged(deliver, lambda: visits.daily_visits(spark, f"{folder}/*", locations, f"{out}/t", f"{out}/c", files_per_batch=1))
     assert rows_of(result) == sql_rows(duck(data_dir), visits.DAILY_VISITS_SQL)
 
 
@@ -70,7 +70,7 @@ def test_province_source_mix(spark, data_dir):
     out = scratch()
     survey = Survey(spark, data_dir)
     result = staged(
-        deliver, lambda: visits.province_source_mix(spark, f"{folder}/*", survey, f"{out}/t", f"{out}/c")
+        deliver, lambda: visits.province_source_mix(spark, f"{folder}/*", survey, f"{out}/t", f"{out}/c", files_per_batch=1)
     )
     assert rows_of(result) == sql_rows(duck(data_dir), access.PROVINCE_SOURCE_MIX_SQL)
 
@@ -79,7 +79,7 @@ def test_recommendations(spark, data_dir):
     folder, deliver = arrive(spark, data_dir, "survey_visits")
     out = scratch()
     survey = Survey(spark, data_dir)
-    result = staged(deliver, lambda: visits.recommendations(spark, f"{folder}/*", survey, f"{out}/t", f"{out}/c"))
+    result = staged(deliver, lambda: visits.recommendations(spark, f"{folder}/*", survey, f"{out}/t", f"{out}/c", files_per_batch=1))
     assert rows_of(result) == sql_rows(duck(data_dir), projects.FIRST_RECOMMENDATIONS_SQL)
 
 
@@ -89,7 +89,7 @@ def test_progress_merge(spark, data_dir):
     stored = read_table(spark, data_dir, "backlog_projects")
     result = staged(
         deliver,
-        lambda: progress.merge_progress(spark, f"{folder}/*", stored, f"{out}/u", f"{out}/q", f"{out}/c"),
+        lambda: progress.merge_progress(spark, f"{folder}/*", stored, f"{out}/u", f"{out}/q", f"{out}/c", files_per_batch=1),
     )
     assert rows_of(result) == sql_rows(duck(data_dir), projects.RECORD_PROGRESS_SQL)
 
@@ -99,7 +99,7 @@ def test_contamination_alerts(spark, data_dir):
     out = scratch()
     sources = read_table(spark, data_dir, "water_sources")
     result = staged(
-        deliver, lambda: alerts.contamination_alerts(spark, f"{folder}/*", sources, f"{out}/t", f"{out}/c")
+        deliver, lambda: alerts.contamination_alerts(spark, f"{folder}/*", sources, f"{out}/t", f"{out}/c", files_per_batch=1)
     )
     want = sql_rows(duck(data_dir), alerts.CONTAMINATION_ALERTS_SQL)
     # The late copy of the first file repeats its contaminated tests, which count again.

@@ -35,19 +35,27 @@ PROVINCE = ["province_name"]
 TOWN = ["province_name", "town_name"]
 
 
-def weighted_first_visits(survey: Survey, visit_columns: Sequence[str] = ()) -> DataFrame:
+def pollution_counts(survey: Survey) -> DataFrame:
+    """Per source: its pollution tests, and those whose result is present and not clean."""
+    return survey.pollution.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("_tests"),
+        F.count(F.when(is_polluted("results"), 1)).alias("_dirty"),
+    )
+
+
+def weighted_first_visits(
+    survey: Survey, visit_columns: Sequence[str] = (), tests: DataFrame | None = None
+) -> DataFrame:
     """First visits with their source kind and weights, plus any `visit_columns`.
 
     weight is the people served times the number of combined rows the visit
     makes (its pollution tests, or 1); dirty_weight counts only the tests
     whose result is present and not clean. Copies of a record are removed by
     a distinct over the selected columns, so only the visit columns a report
-    uses are named: every other column stays out of the scan.
+    uses are named: every other column stays out of the scan. `tests` are the
+    ``pollution_counts`` where a caller has them ready.
     """
-    tests = survey.pollution.groupBy("source_id").agg(
-        F.count(F.lit(1)).alias("_tests"),
-        F.count(F.when(is_polluted("results"), 1)).alias("_dirty"),
-    )
+    tests = pollution_counts(survey) if tests is None else tests
     rows = first_visits_with_sources(survey, tuple(visit_columns)).join(tests, "source_id", "left")
     people = F.col("number_of_people_served").cast("long")
     return rows.select(
@@ -65,6 +73,7 @@ def group_sums(
     period: Column | None = None,
     dirty_wells: bool = False,
     period_columns: Sequence[str] = ("time_of_record",),
+    tests: DataFrame | None = None,
 ) -> DataFrame:
     """Per group: people of each source kind and the total, over the combined rows.
 
@@ -72,7 +81,7 @@ def group_sums(
     over the visit columns `period_columns` (such as the quarter of
     time_of_record) added as a `period` key.
     """
-    facts = weighted_first_visits(survey, period_columns if period is not None else ())
+    facts = weighted_first_visits(survey, period_columns if period is not None else (), tests)
     keys = ["location_id"]
     if period is not None:
         facts = facts.withColumn("period", period)

@@ -49,9 +49,13 @@ class Survey:
 
         Tables are shared; values derived from the old visits are not.
         """
+        return self.with_table("survey_visits", visits)
+
+    def with_table(self, name: str, rows: DataFrame) -> "Survey":
+        """The same survey with `rows` in place of one table."""
         other = Survey(self.spark, self.data_dir)
         other._cache.update(self._cache)
-        other._cache["survey_visits"] = visits
+        other._cache[name] = rows
         return other
 
     @property

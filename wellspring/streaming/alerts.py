@@ -46,7 +46,7 @@ def contamination_alerts(
     sources: DataFrame,
     table_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     known = sources.select("source_id").dropDuplicates(["source_id"])

@@ -1,7 +1,7 @@
 """Shared pieces of the streaming jobs.
 
 Streams read files as they land in a folder (oldest first), a bounded
-number per micro-batch. Results that are aggregates are kept as
+amount per micro-batch. Results that are aggregates are kept as
 *per-batch partial results*: each micro-batch writes its own unit
 ``batch=<id>`` once, with a commit marker (``wellspring.sources.commits``);
 a batch that runs again after a failure is skipped if committed and
@@ -23,24 +23,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wellspring.sources.commits import ATTEMPT, COMMITS, read_committed, write_once
+from wellspring.sources.commits import latest_unit, read_committed, write_once
 
 BATCH = "batch"
 COMPACTED = "_compacted"
 UPTO = "upto"
 # Batches between compactions of a stream's per-batch results.
 COMPACT_EVERY = 100
+#: Bytes of new files in one micro-batch.
+BATCH_BYTES = 16 << 30
 
 
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Files under `path` (a folder or glob) as a stream, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Files under `path` (a folder or glob) as a stream, oldest first.
+
+    A micro-batch takes about BATCH_BYTES of files, or `files_per_batch` files where given.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def batch_folders(
@@ -65,11 +70,8 @@ def batch_folders(
 
 def latest_compaction(spark: SparkSession, path: str) -> int | None:
     """The last batch held by the newest committed compacted unit under `path`, if any."""
-    try:
-        commits = spark.read.schema(f"{ATTEMPT} string, {UPTO} long").json(f"{path}/{COMPACTED}/{COMMITS}")
-        return commits.agg(F.max(UPTO)).first()[0]
-    except AnalysisException:
-        return None
+    newest = latest_unit(spark, f"{path}/{COMPACTED}", UPTO)
+    return None if newest is None else newest[0]
 
 
 def read_batch_folders(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

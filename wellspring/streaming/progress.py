@@ -5,7 +5,8 @@ reports go to a quarantine, and the batch's latest valid report per project
 is kept as that batch's partial result. The current project table is the
 stored table with, for each project, the latest of those reports by
 reported_at (ties to the greater report_id), so a late report never
-overrides a later one, and a report delivered twice changes nothing.
+overrides a later one. A report delivered twice is dropped by its report_id,
+so it changes nothing and is quarantined once at most.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def merge_progress(
     updates_path: str,
     quarantine_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge arriving reports; return the project table as it stands after them."""
@@ -52,7 +53,7 @@ def merge_progress(
         write(winning_reports(tagged.where(F.col("reason").isNull())), batch_id)
         tagged.unpersist()
 
-    stream = read_stream(spark, source, schemas.REPORTS, files_per_batch)
+    stream = read_stream(spark, source, schemas.REPORTS, files_per_batch).dropDuplicates(["report_id"])
     run_available(start_batches(stream, handle, checkpoint))
     return current_projects(spark, projects, updates_path)
 

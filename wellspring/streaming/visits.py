@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from wellspring import schemas
 from wellspring.operators.shares import TOTAL, to_shares
 from wellspring.plans import access, projects
-from wellspring.sources.tables import Survey
+from wellspring.session import workspace
+from wellspring.sources.tables import Survey, write_table
 from wellspring.streaming.common import (
     COMPACT_EVERY,
     batch_folders,
@@ -30,12 +31,12 @@ from wellspring.streaming.common import (
 )
 
 
-def new_records(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def new_records(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The visit stream with re-delivered records dropped."""
     return read_stream(spark, source, schemas.VISITS, files_per_batch).dropDuplicates(["record_id"])
 
 
-def ingest_visits(spark: SparkSession, source: str, table_path: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_visits(spark: SparkSession, source: str, table_path: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Append each new distinct record to the visit table (exactly once, restartable)."""
     query = (
         new_records(spark, source, files_per_batch)
@@ -58,7 +59,7 @@ def daily_visits(
     locations: DataFrame,
     table_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Visits and first visits per day and province, kept current as records arrive."""
@@ -99,17 +100,19 @@ def province_source_mix(
     survey: Survey,
     table_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Province source-type shares, kept current as visit records arrive.
 
     Each batch adds its new first visits' per-province sums (people of each
     source kind and in total); the shares are computed from the summed parts.
+    Pollution tests are counted once per run, not in every batch.
     """
+    tests = write_table(access.pollution_counts(survey), workspace(spark, "pollution-counts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = access.group_sums(survey.with_visits(batch), access.PROVINCE)
+        partial = access.group_sums(survey.with_visits(batch), access.PROVINCE, tests=tests)
         batch_folders(table_path, merge_province_sums, _schema(SUMS), compact_every)(partial, batch_id)
 
     run_available(start_batches(new_records(spark, source, files_per_batch), handle, checkpoint))
@@ -137,13 +140,18 @@ def recommendations(
     survey: Survey,
     table_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Each (source, action) recommended once, with the smallest record_id that yields it."""
+    """Each (source, action) recommended once, with the smallest record_id that yields it.
+
+    Each source's different pollution results are listed once per run, not in every batch.
+    """
+    results = survey.pollution.select("source_id", "results").distinct()
+    prepared = survey.with_table("well_pollution", write_table(results, workspace(spark, "pollution-results")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = projects.recommendations(survey.with_visits(batch))
+        recs = projects.recommendations(prepared.with_visits(batch))
         partial = recs.groupBy("source_id", "improvement").agg(F.min("record_id").alias("first_record_id"))
         batch_folders(table_path, merge_recommendations, _schema(RECOMMENDED), compact_every)(partial, batch_id)
 
