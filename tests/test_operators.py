@@ -11,7 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.test_partitioning import shuffle_partitions
 from wellspring.functions.arithmetic import rounded_percent
+from wellspring.operators.histograms import histogram_quantiles
 from wellspring.operators.integrity import (
     assign_ids,
     cascade_delete,
@@ -23,7 +25,6 @@ from wellspring.operators.integrity import (
 )
 from wellspring.operators.latest import pick_per_key
 from wellspring.operators.ranking import rank_within
-from wellspring.operators.sketches import frequent_items, histogram_quantiles
 
 
 def exact_percent(a: int, b: int):
@@ -116,25 +117,6 @@ def test_integrity_checks_find_planted_violations(spark):
     assert sorted(r["source_id"] or "" for r in updated.collect()) == ["", "R2", "S1", "S3", "ZZ"]
 
 
-def test_frequent_items_bounds_on_a_skewed_column(spark):
-    rnd = random.Random(11)
-    # One made-up key holds a third of all rows; the rest are long-tailed.
-    values = ["hot"] * 6000 + [f"k{int(rnd.paretovariate(1.2))}" for _ in range(12000)]
-    rnd.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "key string").repartition(6)
-    error = 0.01
-    est, total = frequent_items(df, "key", error)
-    n = total.first()["n"]
-    assert n == len(values)
-    truth = Counter(values)
-    got = {r["key"]: r["est"] for r in est.collect()}
-    for key, count in truth.items():
-        if count > error * n:
-            assert key in got
-        if key in got:
-            assert count - error * n <= got[key] <= count
-
-
 def test_histogram_quantiles_pick_the_ranked_value(spark):
     rnd = random.Random(5)
     values = [rnd.randint(0, 60) for _ in range(501)]
@@ -163,3 +145,21 @@ def test_salted_join_equals_plain_join(spark):
             tuple(r) for r in join_dimension(fact, dim, "k", how, hot, spread=7).select("i", "k", "v").collect()
         )
         assert salted == plain
+
+
+def test_hot_keys_follow_the_partition_count(spark):
+    from wellspring.operators.joins import heavy_keys, join_dimension
+
+    # Made-up facts: one placeholder key holds 0.2% of the rows, all others are unique.
+    fact = spark.range(10_000).select(
+        F.col("id").alias("i"), F.when(F.col("id") < 20, "none").otherwise(F.col("id").cast("string")).alias("k")
+    )
+    assert heavy_keys(fact, "k") == []
+    with shuffle_partitions(spark, 1000):
+        assert heavy_keys(fact, "k") == ["none"]
+    dim = fact.where("i > 5000").select("k", F.col("i").alias("v")).unionByName(spark.createDataFrame([("none", -1)], "k string, v long"))
+    # Later hot keys take fewer salt values; the rows stay the same.
+    hot = ["none", "6000", "6001", "6002", "6003"]
+    joined = join_dimension(fact, dim, "k", "left", hot, spread=9)
+    assert joined.exceptAll(fact.join(dim, "k", "left").select(joined.columns)).isEmpty()
+    assert joined.count() == 10_000

@@ -176,15 +176,10 @@ def test_heavy_hitter_locations_bounds(spark, data_root):
     con = duck(data_dir)
     n = con.execute("SELECT count(*) FROM survey_visits").fetchall()[0][0]
     counts = dict(con.execute("SELECT location_id, count(*) FROM survey_visits GROUP BY 1").fetchall())
-    f, e = 0.01, 0.001
+    f = 0.01
     got = {r[0]: r[1] for r in jobs.heavy_hitter_locations(spark, data_dir).collect()}
-    for loc, c in counts.items():
-        if c >= f * n:
-            assert loc in got
-        if c < (f - e) * n:
-            assert loc not in got
-    for loc, est in got.items():
-        assert counts[loc] - e * n <= est <= counts[loc]
+    assert got == {loc: c for loc, c in counts.items() if c >= f * n}
+    assert got
 
 
 def test_refresh_backlog_adds_nothing_on_rerun(spark, data_root):

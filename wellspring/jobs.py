@@ -377,10 +377,8 @@ def approx_distinct_sources_by_town(spark: SparkSession, data_dir: str) -> DataF
     return approximate.approx_distinct_sources_by_town(_survey(spark, data_dir))
 
 
-def heavy_hitter_locations(
-    spark: SparkSession, data_dir: str, fraction: float = 0.01, error: float = 0.001
-) -> DataFrame:
-    return approximate.heavy_hitter_locations(_survey(spark, data_dir), fraction, error)
+def heavy_hitter_locations(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
+    return approximate.heavy_hitter_locations(_survey(spark, data_dir), fraction)
 
 
 def contamination_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,11 +430,11 @@ def conditional_sum_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_group_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return relational.join_group_total(_survey(spark, data_dir))
+    return relational.join_group_total(_survey(spark, data_dir), workspace(spark, "province_totals"))
 
 
 def join_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return relational.join_composite_key(_survey(spark, data_dir))
+    return relational.join_composite_key(_survey(spark, data_dir), workspace(spark, "town_totals"))
 
 
 # Programme follow-up and survey audits.

@@ -2,25 +2,33 @@
 
 A fact table joined to a dimension on a key where one value holds, say, a
 third of all rows would send all of them to one task in a shuffle join.
-Such keys are found first (there can be at most 1/fraction of them, so the
-list has a proven size bound). Their fact rows are then spread over many
-salt values by a hash of the row, and their few dimension rows are
-replicated once per salt value; other keys keep salt 0. The join runs on
-(key, salt) in a single pass, so the fact plan is computed once.
+Such keys are found first: those with more rows than an average shuffle
+partition, of which there can be no more than partitions. Their fact rows are
+then spread over salt values by a hash of the row, and their few dimension
+rows are replicated once per salt value; other keys keep salt 0. The join runs
+on (key, salt) in a single pass, so the fact plan is computed once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_FRACTION = 0.005
+#: Share of the rows from which a key counts as hot however few the partitions.
+HOT_FRACTION = 0.005
 
 
-def heavy_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> list:
-    """Values of `key` held by at least `fraction` of the rows (at most 1/fraction values).
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def heavy_keys(df: DataFrame, key: str, fraction: float | None = None) -> list:
+    """Values of `key` held by at least `fraction` of the rows (at most 1/fraction values), most frequent first.
+
+    By default the fraction is an average shuffle partition's share of the rows, and 0.5% at most.
 
     One job: per-key counts (map-side partial aggregation, so a hot key costs
     one row per task) are unioned with their total, which sorts first, and
@@ -29,8 +37,9 @@ def heavy_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION)
     return heavy_keys_and_count(df, key, fraction)[0]
 
 
-def heavy_keys_and_count(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> tuple[list, int]:
+def heavy_keys_and_count(df: DataFrame, key: str, fraction: float | None = None) -> tuple[list, int]:
     """``heavy_keys`` and the number of rows with a non-NULL key, from the same job."""
+    fraction = fraction or min(HOT_FRACTION, 1 / shuffle_partitions(df))
     bound = int(1 / fraction) + 1
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.lit(None).cast(df.schema[key].dataType).alias(key), F.sum("_n").alias("_n"))
@@ -58,23 +67,30 @@ def join_dimension(
 ) -> DataFrame:
     """Many-to-one join of `fact` to `dim` (unique on `key`), salting hot keys.
 
-    Rows whose key is in `hot` are spread over `spread` salt values
-    (default: the session's shuffle partitions) by a hash of the whole row,
-    which is deterministic, so a recomputed task sends every row to the same
-    place. The matching dimension rows, at most len(hot) of them, are
-    replicated once per salt value; the join itself is Spark's choice.
+    `hot` lists keys with the most frequent first, as ``heavy_keys`` gives
+    them. The rows of the first are spread over `spread` salt values (default:
+    the session's shuffle partitions) by a hash of the whole row, which is
+    deterministic, so a recomputed task sends every row to the same place.
+    The i-th most frequent key holds 1/i of the rows at most, so later keys
+    need fewer salt values. Dimension rows are replicated once per salt value
+    of their key; the join itself is Spark's choice.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"join_dimension supports inner and left joins, not {how}")
     if not hot:
         return fact.join(dim, key, how)
-    n = spread or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_values = list(hot)
-    is_hot = F.col(key).isin(hot_values)
+    salts = _salt_values(key, list(hot), spread or shuffle_partitions(fact))
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    salted_fact = fact.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(n)).cast("int")).otherwise(F.lit(0)))
-    salted_dim = dim.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))),
-    )
+    salted_fact = fact.withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+
+
+def _salt_values(key: str, hot: list, spread: int) -> Column:
+    """How many salt values a row's key has: `spread` for the first hot key, half as many from the second, a quarter from the fourth."""
+    salts = F.when(F.col(key) == hot[0], spread)
+    first = 2
+    while first <= len(hot):
+        salts = salts.when(F.col(key).isin(hot[first - 1 : 2 * first - 1]), math.ceil(spread / first))
+        first *= 2
+    return salts.otherwise(1)

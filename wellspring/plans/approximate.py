@@ -1,8 +1,7 @@
-"""Approximate and sketch-based survey summaries.
+"""Compact survey summaries: queue quantiles, distinct sources and crowded locations.
 
 Each keeps its per-row work map-side and shuffles only compact summaries:
-queue-time histograms, HyperLogLog sketches per location, and Misra-Gries
-counters per task. A crowded location therefore costs one summary per task
+queue-time histograms, HyperLogLog sketches and row counts per location. A crowded location therefore costs one summary per task
 rather than a skewed shuffle partition.
 """
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.labels import source_type
-from wellspring.operators.sketches import frequent_items, histogram_quantiles
+from wellspring.operators.histograms import histogram_quantiles
 from wellspring.plans.first_visits import first_visits_with_sources
 from wellspring.sources.tables import Survey
 
@@ -55,15 +54,12 @@ def approx_distinct_sources_by_town(survey: Survey) -> DataFrame:
     return per_town.select(*TOWN, F.hll_sketch_estimate("_sketch").cast("long").alias("sources"))
 
 
-def heavy_hitter_locations(survey: Survey, fraction: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Locations holding at least `fraction` of all visit rows, in one pass.
+def heavy_hitter_locations(survey: Survey, fraction: float = 0.01) -> DataFrame:
+    """Locations holding at least `fraction` of all visit rows, with their number of rows.
 
-    Every location with count >= fraction × N is reported, none with count
-    below (fraction - error) × N, and est_rows lies in [count - error × N, count].
+    The counts are exact: they combine in each task, so a crowded location
+    costs one row per task.
     """
-    estimates, total = frequent_items(survey.visits, "location_id", error)
-    n = total.first()["n"] or 0
-    floor = (fraction - error) * n
-    return estimates.where(F.col("est") >= F.lit(floor)).select(
-        "location_id", F.col("est").cast("long").alias("est_rows")
-    )
+    counts = survey.visits.groupBy("location_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    total = counts.agg(F.sum("est_rows").alias("rows")).scalar()
+    return counts.where(F.col("location_id").isNotNull() & (F.col("est_rows") >= fraction * total))

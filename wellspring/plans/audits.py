@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.functions.labels import source_type
+from wellspring.operators.histograms import histogram_medians, histogram_quantiles
 from wellspring.operators.joins import heavy_keys, join_dimension
-from wellspring.operators.sketches import histogram_medians, histogram_quantiles
 from wellspring.plans.first_visits import first_visit_records, first_visits_with_sources, locate
 from wellspring.sources.tables import Survey
 

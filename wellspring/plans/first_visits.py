@@ -112,13 +112,14 @@ def pollution_with_first_visits(survey: Survey) -> DataFrame:
     located = locate(
         survey, first_visits_with_sources(survey, ("time_in_queue",)), ["province_name", "town_name"]
     ).select(
-        F.col("source_id").alias("visit_source_id"), "province_name", "town_name",
+        "source_id", F.col("source_id").alias("visit_source_id"), "province_name", "town_name",
         "type_of_water_source", "time_in_queue",
     )
-    tests = survey.pollution.select(F.col("source_id").alias("pollution_source_id"), "results")
-    joined = tests.join(located, tests["pollution_source_id"] == located["visit_source_id"], "left")
+    tests = survey.pollution.select("source_id", "results")
+    # Tests of unknown sources may share one placeholder ID.
+    joined = join_dimension(tests, located, "source_id", "left", heavy_keys(tests, "source_id"))
     return joined.select(
-        "pollution_source_id", "results", "visit_source_id", "province_name",
+        F.col("source_id").alias("pollution_source_id"), "results", "visit_source_id", "province_name",
         "town_name", "type_of_water_source", "time_in_queue",
     )
 

@@ -19,7 +19,7 @@ from wellspring.functions.labels import is_label, source_type
 from wellspring.functions.rules import MIN_QUEUE_MINUTES
 from wellspring.operators.integrity import first_broken_rule
 from wellspring.operators.shares import TOTAL
-from wellspring.plans.access import PROVINCE, TOWN, TYPES, group_sums
+from wellspring.plans.access import PROVINCE, TOWN, TYPES, group_sums, province_people_totals, town_people_totals
 from wellspring.plans.first_visits import COMBINED_COLUMNS, COMBINED_ROWS_SQL, combined_rows, first_visit_queues
 from wellspring.plans.projects import (
     PROJECT_BACKLOG_SQL,
@@ -28,7 +28,7 @@ from wellspring.plans.projects import (
     project_rules,
     recommendations,
 )
-from wellspring.sources.tables import Survey
+from wellspring.sources.tables import Survey, write_table
 
 COMBINED_VIEW = "combined_analysis_table"
 
@@ -130,28 +130,26 @@ def conditional_sum_pivot(survey: Survey) -> DataFrame:
     return group_sums(survey, PROVINCE).withColumnRenamed(TOTAL, "total_ppl_serv")
 
 
-def attach_group_total(rows: DataFrame, keys, measure: str, total: str) -> DataFrame:
-    """Each row with the sum of `measure` over its group (rows with a NULL key drop out).
+def join_group_total(survey: Survey, totals_path: str) -> DataFrame:
+    """Each first-visit row with the people served in its province (rows without a province drop out).
 
-    The totals are one row per group, summed with map-side combine; the join
-    back is many-to-one and Spark picks broadcast or shuffle by their size.
+    The totals, one row per province, are summed over locations and written
+    first, so that Spark knows their real size when it chooses the join.
     """
-    totals = rows.groupBy(*keys).agg(F.sum(measure).alias(total))
-    return rows.join(totals, list(keys))
-
-
-def join_group_total(survey: Survey) -> DataFrame:
+    totals = write_table(province_people_totals(survey), totals_path)
     rows = combined_rows(survey).select(
         "province_name", "source_id", "type_of_water_source", "number_of_people_served"
     )
-    return attach_group_total(rows, PROVINCE, "number_of_people_served", "total_ppl_serv")
+    return rows.join(totals, PROVINCE)
 
 
-def join_composite_key(survey: Survey) -> DataFrame:
+def join_composite_key(survey: Survey, totals_path: str) -> DataFrame:
+    """Each first-visit row with the people served in its town, a town being named by province and town."""
+    totals = write_table(town_people_totals(survey), totals_path)
     rows = combined_rows(survey).select(
         "province_name", "town_name", "source_id", "type_of_water_source", "number_of_people_served"
     )
-    return attach_group_total(rows, TOWN, "number_of_people_served", "total_ppl_serv")
+    return rows.join(totals, TOWN)
 
 
 # Reference SQL (DuckDB).
