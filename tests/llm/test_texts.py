@@ -94,6 +94,12 @@ def test_next_document_and_edits(spark, odd_docs, no_docs):
     assert compare_with_edits(no_docs).count() == 0
 
 
+def test_long_texts_with_few_words_have_fingerprints(spark):
+    texts = [" ".join(f"{name}{i % 300}" for i in range(60_000)) for name in ("left", "right")] + ["x" * 100_000, "y" * 100_000]
+    found = compare_with_edits(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert all(set(r["fingerprint"].split(",")[1:]) != {"-"} and r["near_next"] == 0 for r in found)
+
+
 def test_tree_probabilities_sum_to_one():
     rng = np.random.default_rng(1)
     context = int.from_bytes(b"abcde", "big") << 8

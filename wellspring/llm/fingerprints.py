@@ -3,10 +3,10 @@
 The lexicon holds terms that are neither too common nor too rare. It is cut
 at random into cells, and a document's terms in one cell, sorted, give one
 hash. An edit changes the hashes of the cells it touches and leaves the
-others, so the share of equal hashes tells how alike two documents are. Long
-documents use finer cells, so that a cell holds about one of their terms;
-each fingerprint covers two neighbouring finenesses, so documents of
-similar length always have one in common.
+others, so the share of equal hashes tells how alike two documents are.
+Documents with many distinct terms use finer cells, so that a cell holds about
+one of their terms; each fingerprint covers two neighbouring finenesses, so
+documents with similar numbers of terms always have one in common.
 """
 
 from __future__ import annotations
@@ -64,9 +64,9 @@ def fingerprint_parts(text: Column, lexicon: bytes) -> Column:
         own = lambda near: F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda i: F.array_sort(F.filter(near, lambda h: cell(h) == i)))
         return F.transform(_let(near, own), lambda terms: F.when(F.size(terms) > 0, F.lower(F.lpad(F.hex(F.pmod(F.xxhash64(terms), F.lit(1 << 24))), 6, "0"))))
 
-    # A text of 2**n characters has about 2**(n - 3) distinct words.
-    level = F.greatest(F.log2(F.lit(float(CELLS))), F.ceil(F.log2(F.length(text) + 1)) - 3).cast("int")
-    sized = F.struct(chosen.alias("terms"), level.alias("level"))
+    # Between one and two cells for each term, however long the text is.
+    level = lambda terms: F.ceil(F.log2(F.greatest(F.size(terms), F.lit(CELLS)))).cast("int")
+    sized = _let(chosen, lambda terms: F.struct(terms.alias("terms"), level(terms).alias("level")))
     return _let(sized, lambda s: F.struct(s["level"].alias("level"), hashes(s["terms"], s["level"]).alias("coarse"), hashes(s["terms"], s["level"] + 1).alias("fine")))
 
 
