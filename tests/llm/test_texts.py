@@ -64,6 +64,22 @@ def test_site_lines(spark, odd_docs, no_docs):
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count() and drop_boilerplate(no_docs).count() == 0
 
 
+def test_edited_copies_keep_their_lines(spark):
+    rng = random.Random(6)
+    prose = lambda n: [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(12)) for _ in range(n)]
+    menu, original = "Home | About | Contact", prose(5)
+    copies = []
+    for i in range(60):
+        words = [line.split() for line in original]
+        words[i % 5][i // 5] = f"edit{i}"
+        copies.append("\n".join(map(" ".join, words)))
+    texts = copies + ["\n".join([menu, *prose(3)]) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r["doc_id"]: r for r in drop_boilerplate(docs).collect()}
+    assert all(found[i]["text"] == t for i, t in enumerate(copies))
+    assert all(found[i]["n_dropped"] == 1 and menu not in found[i]["text"] for i in range(60, 100))
+
+
 def test_licences(spark, odd_docs, no_docs):
     licences = {1: ("MIT", "Released under the MIT License."), 2: ("GPL", "This work is licensed under the GNU General Public License, version 2."), 3: ("Apache", "Licensed under the Apache License, Version 2.0.")}
     others = [f"{text} number {i}" for i, (_, text) in enumerate(sentences(30, 3))] + ["The license of the driver was released under pressure."]

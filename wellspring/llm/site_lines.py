@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from wellspring.llm.tables import saved
 
+#: Pages are compared by their runs of this many words, of which the ones with the lowest hashes are taken.
+RUN, SAMPLE = 3, 32
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -18,18 +21,40 @@ def _mark(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def _sample(text: Column) -> Column:
+    """The SAMPLE lowest hashes of the text's runs of RUN words, which the text's end may cut short."""
+    words = F.transform(F.split(text, r"\s+"), lambda w: F.xxhash64(w))
+    runs = lambda words: F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, RUN))))
+    return F.array_distinct(F.slice(F.sort_array(F.transform(F.array(words), runs)[0]), 1, SAMPLE))
+
+
+def _weighed(pages: DataFrame) -> DataFrame:
+    """`pages` (source, page, marks, sample) with a weight: 1 for a page of its own, 1/n for each of n near copies.
+
+    A page has n near copies, itself included, if two in three of its sampled
+    runs stand on n pages of the site or more.
+    """
+    runs = pages.select("source", "page", F.explode("sample").alias("run"))
+    shared = runs.groupBy("source", "run").agg(F.count("*").alias("n")).where("n > 1")
+    found = runs.join(shared, ["source", "run"], "left").groupBy("source", "page").agg(F.sort_array(F.collect_list(F.coalesce("n", F.lit(1)))).alias("n"))
+    copies = F.col("n")[F.floor(F.size("n") / 3).cast("int")]
+    return pages.drop("sample").join(found.select("source", "page", (1 / copies).alias("weight")), ["source", "page"])
+
+
 def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """(source, marks): per site, the hashes of lines on more than `ratio` of its pages and on `min_pages` at least.
 
-    Pages with the same text count once, so a copied document is no
-    boilerplate. A site has at most 1/ratio such lines for each line of an
+    Pages with the same text count once, and near copies together weigh as one
+    page, so a copied document is no boilerplate, edited or not. A site has at most 1/ratio such lines for each line of an
     average page, which bounds its array.
     """
     marks = F.array_distinct(F.filter(F.transform(_lines(F.col("text")), _mark), lambda m: m.isNotNull()))
-    pages = docs.where("source is not null and text is not null").select("source", F.xxhash64("text").alias("page"), marks.alias("marks"))
-    pages = saved(pages.dropDuplicates(["source", "page"]), "site-pages")
-    totals = pages.groupBy("source").agg(F.count("*").alias("pages"))
-    counts = pages.select("source", F.explode("marks").alias("mark")).groupBy("source", "mark").agg(F.count("*").alias("n"))
+    pages = docs.where("source is not null and text is not null").select("source", F.xxhash64("text").alias("page"), marks.alias("marks"), _sample(F.col("text")).alias("sample"))
+    pages = saved(_weighed(saved(pages.dropDuplicates(["source", "page"]), "site-pages")), "weighed-pages")
+    # Rounded, so that the order of adding can't decide.
+    weight = F.round(F.sum("weight"), 6)
+    totals = pages.groupBy("source").agg(weight.alias("pages"))
+    counts = pages.select("source", "weight", F.explode("marks").alias("mark")).groupBy("source", "mark").agg(weight.alias("n"))
     common = counts.where(F.col("n") >= min_pages).join(totals, "source").where(F.col("n") > ratio * F.col("pages"))
     return saved(common.groupBy("source").agg(F.collect_list("mark").alias("marks")), "boilerplate")
 
