@@ -80,6 +80,12 @@ def test_edited_copies_keep_their_lines(spark):
     assert all(found[i]["n_dropped"] == 1 and menu not in found[i]["text"] for i in range(60, 100))
 
 
+def test_notices_on_few_pages_of_a_site_are_cut(spark):
+    notice = "Reader comments are closed"
+    docs = spark.createDataFrame([(i, f"first {i}\nlast {i}" + f"\n{notice}" * (i % 50 == 0), "a") for i in range(600)], "doc_id long, text string, source string")
+    assert {r["doc_id"] for r in drop_boilerplate(docs).where("n_dropped = 1").collect()} == {*range(0, 600, 50)}
+
+
 def test_licences(spark, odd_docs, no_docs):
     licences = {1: ("MIT", "Released under the MIT License."), 2: ("GPL", "This work is licensed under the GNU General Public License, version 2."), 3: ("Apache", "Licensed under the Apache License, Version 2.0.")}
     others = [f"{text} number {i}" for i, (_, text) in enumerate(sentences(30, 3))] + ["The license of the driver was released under pressure."]

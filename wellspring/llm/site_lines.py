@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from wellspring.llm.tables import saved
 
+#: Share of a site's pages from which a line is boilerplate. Ordinary lines hardly recur, so even a large site's rarer notices stand out.
+RATIO = 0.002
 #: Pages are compared by their runs of this many words, of which the ones with the lowest hashes are taken.
 RUN, SAMPLE = 3, 32
 
@@ -59,7 +61,7 @@ def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int) -> DataFram
     return saved(common.groupBy("source").agg(F.collect_list("mark").alias("marks")), "boilerplate")
 
 
-def drop_boilerplate(docs: DataFrame, ratio: float = 0.05, min_pages: int = 10) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = 10) -> DataFrame:
     """`docs` with boilerplate lines cut from text, and n_lines and n_dropped added (or replaced).
 
     Lines count as equal without surrounding white space; blank lines stay.
@@ -80,7 +82,7 @@ def drop_boilerplate(docs: DataFrame, ratio: float = 0.05, min_pages: int = 10)
     return kept.select(*columns, n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_dropped"))
 
 
-def without_boilerplate(docs: DataFrame, ratio: float = 0.05, min_pages: int = 10) -> DataFrame:
+def without_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = 10) -> DataFrame:
     """The documents with boilerplate lines cut and the columns as before; n_chars, where present, follows the text.
 
     Documents left without any text by the cut go.
