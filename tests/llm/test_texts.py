@@ -97,6 +97,22 @@ def test_licences(spark, odd_docs, no_docs):
     assert find_licences(odd_docs.select("*", F.lit(1).alias("words"))).count() == find_licences(no_docs).count() == 0
 
 
+def test_wrapped_and_rarer_licences(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    texts = {
+        1: ("MIT", 2, f"Some text.\n\n{mit}"),
+        2: ("BSD", 1, f"Some text.\n{bsd}\nEnd"),
+        3: ("MIT", 0, "Distributed under the MIT License"),
+        4: ("ISC", 1, "Some text.\nReleased under the ISC License.\nEnd"),
+        5: ("Unlicense", 0, "This is free and unencumbered software released into the public domain."),
+    }
+    others = [(10 + i, f"{text}\nnumber {i}") for i, (_, text) in enumerate(sentences(30, 3))]
+    docs = spark.createDataFrame([(i, t) for i, (_, _, t) in texts.items()] + others, "doc_id long, text string")
+    found = [(r["doc_id"], r["family"], r["paragraph"]) for r in find_licences(docs).collect()]
+    assert sorted(found) == [(i, family, line) for i, (family, line, _) in texts.items()]
+
+
 def test_next_document_and_edits(spark, odd_docs, no_docs):
     texts = {i: " ".join(t for _, t in sentences(1 + i % 3, i)) for i in [*range(0, 60, 2), *range(1000, 1020), 99_999]}
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")

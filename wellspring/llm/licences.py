@@ -20,14 +20,22 @@ from pyspark.sql import functions as F
 
 from wellspring.llm.tables import saved
 
+
+def _under(*names: str) -> list[str]:
+    """Usual short statements that name a licence."""
+    return [f"{verb} under {the}{name}." for name in names for verb in ("Licensed", "Released", "Distributed", "Available", "Published") for the in ("the ", "the terms of the ")]
+
+
 #: Opening or usual statements of public licences, by family.
 TEMPLATES = {
     "Apache": [
+        *_under("Apache License"),
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     ],
     "BSD": [
-        "Released under the BSD License.",
+        *_under("BSD License", "3-Clause BSD License"),
+        "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
     "Creative Commons": [
@@ -37,20 +45,28 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
     "GPL": [
+        *_under("GNU General Public License", "GNU Lesser General Public License", "GNU Affero General Public License"),
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
     ],
+    "ISC": [
+        *_under("ISC License"),
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        *_under("MIT License"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
     ],
-    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL": [*_under("Mozilla Public License"), "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 FAMILIES = ["none", *TEMPLATES]
 SHINGLE = 5
 SIMILARITY = 0.8
 FEATURES = 1 << 14
+#: A statement may be wrapped over so many lines. Each template has several of the telling words.
+SPAN = 8
+TELLING = r"(?i)licen[cs]|software|source|permi|public|copy|CC BY"
 #: Variants made of each template, and about how many corpus paragraphs are taken as examples of other text.
 VARIANTS, OTHERS = 60, 4000
 
@@ -81,6 +97,7 @@ class Templates:
         self.shingles: dict[str, list[list[str]]] = {family: [] for family in TEMPLATES}
         for row in rows:
             self.shingles[row["family"]].append(sorted(set(row["shingles"])))
+        self.every = F.array(*map(F.lit, sorted({s for row in rows for s in row["shingles"]})))
 
     def likeness(self, shingles: Column, family: str) -> Column:
         """Largest share of a template's shingles, of the templates of `family`, that `shingles` holds."""
@@ -94,6 +111,33 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.withColumn("words", _words(F.col("statement"))).where(F.size("words") > 0)
 
 
+def wrapped_statements(docs: DataFrame, templates: Templates) -> DataFrame:
+    """Rows as of `paragraphs` for statements that hold a template only when 2 to SPAN lines are joined.
+
+    The lines follow each other without a blank one, and neither the first nor the last can be spared.
+    """
+    texts = docs.where(F.col("text").rlike(TELLING)).select("doc_id", F.split("text", "\n", -1).alias("lines"))
+    ahead = F.transform("lines", lambda line, i: F.slice("lines", i + 1, SPAN))
+    starts = texts.select("doc_id", F.posexplode(ahead).alias("paragraph", "ahead"))
+    joined = starts.withColumn("n", F.explode(F.sequence(F.lit(2), F.lit(SPAN)))).where("n <= size(ahead)").withColumn("part", F.slice("ahead", 1, F.col("n")))
+    # Lines between the first and the last lie within the statement, which is no longer than a few templates.
+    longest = 2 * max(len(t) for texts in TEMPLATES.values() for t in texts)
+    within = F.length(F.array_join(F.slice("part", 2, F.col("n") - 2), " ")) <= longest
+    joined = joined.where(within & F.forall("part", lambda line: F.trim(line) != "")).withColumn("statement", F.array_join("part", "\n"))
+    joined = joined.where(F.col("statement").rlike(TELLING))
+
+    def holding(df: DataFrame, text: Column) -> tuple[DataFrame, Column]:
+        known = _with_shingles(df.withColumn("words", _words(text))).withColumn("shingles", F.array_intersect("shingles", templates.every))
+        return known, (F.size("shingles") > 0) & reduce(lambda a, b: a | b, (templates.likeness(F.col("shingles"), f) >= SIMILARITY for f in TEMPLATES))
+
+    found, holds = holding(joined, F.col("statement"))
+    found = saved(found.where(holds).select("doc_id", "paragraph", "part", "n", "statement"), "joined-lines")
+    for first in (1, 2):
+        found, holds = holding(found, F.array_join(F.slice("part", first, F.col("n") - 1), "\n"))
+        found = found.where(~holds).drop("words", "shingles")
+    return found.select("doc_id", "paragraph", "statement", _words(F.col("statement")).alias("words"))
+
+
 def learn_licences(docs: DataFrame, templates: Templates) -> tuple[LogisticRegressionModel, float, float]:
     """The classifier, and the slope and offset that turn its licence odds into calibrated log odds."""
     spark = docs.sparkSession
@@ -103,8 +147,8 @@ def learn_licences(docs: DataFrame, templates: Templates) -> tuple[LogisticRegre
     varied = varied.withColumn("words", F.expr("filter(words, (w, i) -> v = 0 or pmod(xxhash64(w, i, v), 12) > 0)"))
     total = docs.agg(F.sum(F.size(F.split("text", "\n", -1)))).first()[0] or 0
     chosen = F.pmod(F.xxhash64("doc_id", "paragraph", "statement"), F.lit(1_000_003)) < 1_000_003 * min(1.0, OTHERS / max(total, 1))
-    # Licence statements among the examples of other text would teach the opposite.
-    licence = reduce(lambda a, b: a | b, (templates.likeness(F.col("shingles"), family) >= SIMILARITY for family in TEMPLATES))
+    # Licence statements and pieces of them among the examples of other text would teach the opposite.
+    licence = F.arrays_overlap("shingles", templates.every)
     others = _with_shingles(paragraphs(docs).where(chosen)).where(~licence)
     rows = varied.select("label", "v", "words").union(others.select(F.lit(0.0), F.pmod(F.xxhash64("statement"), F.lit(VARIANTS)).cast("int"), "words"))
     rows = saved(rows, "licence-examples")
@@ -127,14 +171,15 @@ def _scored(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
 def find_licences(docs: DataFrame) -> DataFrame:
     """Licence statements: doc_id, paragraph (line number from 0), family, probability, similarity and statement.
 
-    A paragraph is reported if it is more likely than not a licence statement
+    A paragraph is a line, or several where a statement is wrapped over them; it
+    then has the number of the first. It is reported if it is more likely than not a licence statement
     and has at least 0.8 of the five-word shingles of a template of its
     family. Documents without one have no row, null and blank texts among
     them; repeated rows are reported each time. Other columns are ignored.
     """
     templates = Templates(docs.sparkSession)
     model, slope, offset = learn_licences(docs, templates)
-    found = _scored(model, _features(paragraphs(docs)))
+    found = _scored(model, _features(paragraphs(docs).union(wrapped_statements(docs, templates))))
     found = found.withColumn("probability", 1 / (1 + F.exp(-(slope * F.col("odds") + offset)))).where("probability > 0.5")
     found = _with_shingles(found)
     similarity = reduce(lambda rest, f: F.when(F.col("family") == f, templates.likeness(F.col("shingles"), f)).otherwise(rest), TEMPLATES, F.lit(0.0))
