@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wellspring.llm import context_trees
+from wellspring.llm import context_trees, language
 from wellspring.llm.context_trees import score_texts, tokens, tree_log_probabilities
 from wellspring.llm.fingerprints import compare_with_edits, with_next
 from wellspring.llm.language import identify_languages, keep_identified, learn_languages
@@ -47,6 +47,16 @@ def test_languages_held_out(spark, odd_docs, no_docs):
     assert keep_identified(odd_docs).columns == odd_docs.columns and keep_identified(no_docs).count() == 0
 
 
+def test_without_labels_only_texts_without_a_letter_go(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "the house by the water", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in keep_identified(docs).collect()] == [1]
+    # This model can't decide between any two languages.
+    even = lambda a, b: [language.Separator(a, b, np.zeros(language.FEATURES, np.float32), 0.0)]
+    model = language.LanguageModel({"x": ["a", "b"], "y": ["c", "d"]}, {"": even("x", "y"), "x": even("a", "b"), "y": even("c", "d")})
+    monkeypatch.setattr(language, "learn_languages", lambda *_: model)
+    assert keep_identified(docs).count() == 0
+
+
 def test_site_lines(spark, odd_docs, no_docs):
     menu = "Home | About | Contact"
     pages = [(i, f"page {i}\n  {menu}\n\nmore {i}", "a") for i in range(20)]

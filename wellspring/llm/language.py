@@ -37,6 +37,8 @@ UNKNOWN = "und"
 FEATURES = 4096
 #: About how many documents of each language the machines learn from, chosen by a hash of their ids.
 SAMPLE = 600
+#: Texts scored lower are in none of the learned languages. Held-out documents, single words among them, score 0.41 and more; code, digits and other scripts up to 0.35.
+LEAST_SCORE = 0.38
 
 
 @dataclass
@@ -145,7 +147,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return rest.mapInArrow(predict, schema)
 
 
-def keep_identified(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """The documents whose language can be told by a model learned from those with a lang; columns as before."""
+def keep_identified(docs: DataFrame, sample: int = SAMPLE, least: float = LEAST_SCORE) -> DataFrame:
+    """The documents whose language can be told by a model learned from those with a lang; columns as before.
+
+    Texts without a letter go, and those that the model scores below `least`.
+    Where no document has a lang there is no model, and all texts with a letter stay.
+    """
     model = learn_languages(docs, sample)
-    return identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(docs.columns)
