@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.llm import context_trees, decontamination, fingerprints, language, licences, near_duplicates, packing, site_lines, url_rules
+from wellspring.llm import (
+    context_trees,
+    decontamination,
+    fingerprints,
+    language,
+    lexical_search,
+    licences,
+    near_duplicates,
+    packing,
+    quality_rules,
+    site_lines,
+    url_rules,
+)
 from wellspring.llm import token_counts as counts
 from wellspring.llm.tables import read_corpus
 
@@ -90,3 +102,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it is kept."""
+    judged = quality_rules.judge_quality(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.exists("failed", lambda name: name.isin([rule.name for rule in quality_rules.BASE_RULES]))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *measures, base.alias("base_failed"), "kept", "failed")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return lexical_search.search(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
