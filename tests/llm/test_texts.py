@@ -116,6 +116,8 @@ def test_wrapped_and_rarer_licences(spark):
         3: ("MIT", 0, "Distributed under the MIT License"),
         4: ("ISC", 1, "Some text.\nReleased under the ISC License.\nEnd"),
         5: ("Unlicense", 0, "This is free and unencumbered software released into the public domain."),
+        6: ("BSD", 0, "\n".join(bsd.split())),
+        7: ("unknown", 1, "Some text.\nReleased under the terms of the Example Database License.\nEnd"),
     }
     others = [(10 + i, f"{text}\nnumber {i}") for i, (_, text) in enumerate(sentences(30, 3))]
     docs = spark.createDataFrame([(i, t) for i, (_, _, t) in texts.items()] + others, "doc_id long, text string")
@@ -214,3 +216,23 @@ def test_addresses(spark):
     logged = spark.createDataFrame([("https://b.org", "https://site.net/es/9")], "a string, b string")
     alone = spark.createDataFrame([(1, "https://b.org", None)], "page_id long, url string, html string")
     assert judge_urls(alone, rules, logged).first()["verdict"] == "block"
+
+
+def test_links_between_addresses(spark):
+    """An address inside another one decides nothing; relative links and variants of an address are followed."""
+    rules = [Rule("block", "net", "/es/"), Rule("allow", "org", "/")]
+    canonical = '<html><link rel="canonical" href="{}">'.format
+    pages = {
+        "https://archive.io/web/http://site.net/es/1": ("", "allow"),
+        "https://share.io/?u=http://site.net/es/x": ("", "allow"),
+        "https://a.io/1": (canonical("//site.net/es/q"), "block"),
+        "https://b.io/deep/er/page": (canonical("../../main"), "block"),
+        "https://b.io/main": (canonical("http://site.net/es/2"), "block"),
+        "https://e.io/p": ("", "block"),
+        "http://site.net/es/3": (canonical("http://e.io/p/"), "block"),
+        "https://f.io/x": (canonical("#top"), "allow"),
+        "https://g.io/x?a=1": (canonical("?a=2"), "allow"),
+        "no address": (canonical("http://site.net/es/4"), "allow"),
+    }
+    table = spark.createDataFrame([(i, url, html) for i, (url, (html, _)) in enumerate(pages.items())], "page_id long, url string, html string")
+    assert {r["url"]: r["verdict"] for r in judge_urls(table, rules).collect()} == {url: verdict for url, (_, verdict) in pages.items()}

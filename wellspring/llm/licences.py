@@ -5,12 +5,13 @@ licence family of each paragraph or none. It learns from varied templates
 and from paragraphs of the corpus itself. A second, one-dimensional
 regression on paragraphs held out of the first turns its odds into calibrated
 probabilities that a paragraph is a licence statement at all. What passes
-must also share its five-word shingles with a template of that family.
+must also share its five-word shingles with a template of that family, or is
+reported as a statement of an unknown licence.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import json
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
@@ -64,8 +65,9 @@ FAMILIES = ["none", *TEMPLATES]
 SHINGLE = 5
 SIMILARITY = 0.8
 FEATURES = 1 << 14
-#: A statement may be wrapped over so many lines. Each template has several of the telling words.
-SPAN = 8
+#: A statement that fits no template has to be so likely, and to name a licence.
+UNKNOWN, SURE, NAMING = "unknown", 0.9, r"(?i)\blicen[cs]e"
+#: Each template has several of the telling words.
 TELLING = r"(?i)licen[cs]|software|source|permi|public|copy|CC BY"
 #: Variants made of each template, and about how many corpus paragraphs are taken as examples of other text.
 VARIANTS, OTHERS = 60, 4000
@@ -76,11 +78,15 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.regexp_replace(F.lower(text), r"\d+", "0"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _with_shingles(df: DataFrame) -> DataFrame:
-    """With the runs of SHINGLE words; the whole sequence when it is shorter."""
-    runs = NGram(n=SHINGLE, inputCol="words", outputCol="runs").transform(df)
-    whole = F.array(F.array_join("words", " "))
-    return runs.withColumn("shingles", F.when(F.size("words") < SHINGLE, whole).otherwise(F.col("runs"))).drop("runs")
+def _shingles(words: Column) -> Column:
+    """The runs of SHINGLE words; the whole sequence when it is shorter."""
+
+    def cut(words: Column) -> Column:
+        runs = F.transform(words, lambda w, i: F.when(i <= F.size(words) - SHINGLE, F.concat_ws(" ", w, *(F.get(words, i + n) for n in range(1, SHINGLE)))))
+        return F.when(F.size(words) < SHINGLE, F.array(F.array_join(words, " "))).otherwise(F.array_compact(runs))
+
+    # As the element of an array the words are computed once and not for each use.
+    return F.transform(F.array(words), cut)[0]
 
 
 def _features(df: DataFrame) -> DataFrame:
@@ -89,20 +95,20 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 class Templates:
-    """The shingles of each template, cut as those of paragraphs are."""
+    """The shingles of each template, cut as those of paragraphs are; to Spark they are constants."""
 
     def __init__(self, spark: SparkSession):
         texts = spark.createDataFrame([(f, t) for f, texts in TEMPLATES.items() for t in texts], "family string, text string")
-        rows = _with_shingles(texts.select("family", _words(F.col("text")).alias("words"))).collect()
-        self.shingles: dict[str, list[list[str]]] = {family: [] for family in TEMPLATES}
-        for row in rows:
-            self.shingles[row["family"]].append(sorted(set(row["shingles"])))
-        self.every = F.array(*map(F.lit, sorted({s for row in rows for s in row["shingles"]})))
+        rows = texts.select("family", _words(F.col("text")).alias("words")).select("family", F.array_distinct(_shingles(F.col("words"))).alias("shingles")).collect()
+        self.known = sorted({shingle for row in rows for shingle in row["shingles"]})
+        self.every = F.from_json(F.lit(json.dumps(self.known)), "array<string>")
+        self.each = F.from_json(F.lit(json.dumps([row.asDict() for row in rows])), "array<struct<family: string, shingles: array<string>>>")
 
-    def likeness(self, shingles: Column, family: str) -> Column:
-        """Largest share of a template's shingles, of the templates of `family`, that `shingles` holds."""
-        share = lambda own: F.size(F.array_intersect(shingles, F.array(*map(F.lit, own)))) / len(own)
-        return reduce(lambda a, b: F.greatest(a, b), map(share, self.shingles[family]))
+    def nearest(self, shingles: Column, family: Column | None = None) -> Column:
+        """Largest share of a template's shingles that `shingles` holds, of all templates or those of one family."""
+        templates = self.each if family is None else F.filter(self.each, lambda t: t["family"] == family)
+        shares = F.transform(templates, lambda t: F.size(F.array_intersect(shingles, t["shingles"])) / F.size(t["shingles"]))
+        return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -112,30 +118,28 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def wrapped_statements(docs: DataFrame, templates: Templates) -> DataFrame:
-    """Rows as of `paragraphs` for statements that hold a template only when 2 to SPAN lines are joined.
+    """Rows as of `paragraphs` for statements wrapped over lines, none of which holds a template alone.
 
-    The lines follow each other without a blank one, and neither the first nor the last can be spared.
+    Shingles are cut across the ends of lines. Neighbouring lines that share in
+    a template's shingle belong together, however many they are.
     """
-    texts = docs.where(F.col("text").rlike(TELLING)).select("doc_id", F.split("text", "\n", -1).alias("lines"))
-    ahead = F.transform("lines", lambda line, i: F.slice("lines", i + 1, SPAN))
-    starts = texts.select("doc_id", F.posexplode(ahead).alias("paragraph", "ahead"))
-    joined = starts.withColumn("n", F.explode(F.sequence(F.lit(2), F.lit(SPAN)))).where("n <= size(ahead)").withColumn("part", F.slice("ahead", 1, F.col("n")))
-    # Lines between the first and the last lie within the statement, which is no longer than a few templates.
-    longest = 2 * max(len(t) for texts in TEMPLATES.values() for t in texts)
-    within = F.length(F.array_join(F.slice("part", 2, F.col("n") - 2), " ")) <= longest
-    joined = joined.where(within & F.forall("part", lambda line: F.trim(line) != "")).withColumn("statement", F.array_join("part", "\n"))
-    joined = joined.where(F.col("statement").rlike(TELLING))
-
-    def holding(df: DataFrame, text: Column) -> tuple[DataFrame, Column]:
-        known = _with_shingles(df.withColumn("words", _words(text))).withColumn("shingles", F.array_intersect("shingles", templates.every))
-        return known, (F.size("shingles") > 0) & reduce(lambda a, b: a | b, (templates.likeness(F.col("shingles"), f) >= SIMILARITY for f in TEMPLATES))
-
-    found, holds = holding(joined, F.col("statement"))
-    found = saved(found.where(holds).select("doc_id", "paragraph", "part", "n", "statement"), "joined-lines")
-    for first in (1, 2):
-        found, holds = holding(found, F.array_join(F.slice("part", first, F.col("n") - 1), "\n"))
-        found = found.where(~holds).drop("words", "shingles")
-    return found.select("doc_id", "paragraph", "statement", _words(F.col("statement")).alias("words"))
+    rows = docs.where(F.col("text").rlike(TELLING)).select("doc_id", F.split("text", "\n", -1).alias("lines"))
+    rows = rows.withColumn("words", F.flatten(F.transform("lines", lambda line, i: F.transform(_words(line), lambda w: F.struct(w.alias("word"), i.alias("line"))))))
+
+    def hit(word: Column, i: Column) -> Column:
+        run = [word, *(F.get("words", i + n) for n in range(1, SHINGLE))]
+        return F.struct(run[0]["line"].alias("first"), run[-1]["line"].alias("last"), F.concat_ws(" ", *(w["word"] for w in run)).alias("shingle"))
+
+    rows = rows.withColumn("hits", F.filter(F.transform("words", hit), lambda h: h["last"].isNotNull() & h["shingle"].isin(templates.known)))
+    # A shingle across the end of a line ties it to the next one.
+    apart = lambda before, after: F.coalesce(after["first"] > before["last"], F.lit(True))
+    first = F.transform(F.filter("hits", lambda h, i: apart(F.get("hits", i - 1), h)), lambda h: h["first"])
+    last = F.transform(F.filter("hits", lambda h, i: apart(h, F.get("hits", i + 1))), lambda h: h["last"])
+    runs = rows.select("doc_id", "lines", F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("run")).where("run.last > run.first")
+    parts = runs.select("doc_id", F.col("run.first").alias("paragraph"), F.slice("lines", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + 1).alias("part"))
+    joined = parts.withColumn("statement", F.array_join("part", "\n")).withColumn("words", _words(F.col("statement")))
+    alone = F.exists("part", lambda line: templates.nearest(_shingles(_words(line))) >= SIMILARITY)
+    return joined.where((templates.nearest(_shingles(F.col("words"))) >= SIMILARITY) & ~alone).drop("part")
 
 
 def learn_licences(docs: DataFrame, templates: Templates) -> tuple[LogisticRegressionModel, float, float]:
@@ -148,8 +152,8 @@ def learn_licences(docs: DataFrame, templates: Templates) -> tuple[LogisticRegre
     total = docs.agg(F.sum(F.size(F.split("text", "\n", -1)))).first()[0] or 0
     chosen = F.pmod(F.xxhash64("doc_id", "paragraph", "statement"), F.lit(1_000_003)) < 1_000_003 * min(1.0, OTHERS / max(total, 1))
     # Licence statements and pieces of them among the examples of other text would teach the opposite.
-    licence = F.arrays_overlap("shingles", templates.every)
-    others = _with_shingles(paragraphs(docs).where(chosen)).where(~licence)
+    licence = F.arrays_overlap(_shingles(F.col("words")), templates.every)
+    others = paragraphs(docs).where(chosen).where(~licence)
     rows = varied.select("label", "v", "words").union(others.select(F.lit(0.0), F.pmod(F.xxhash64("statement"), F.lit(VARIANTS)).cast("int"), "words"))
     rows = saved(rows, "licence-examples")
     learned, held = (_features(rows.where(f"v % 4 {sign} 3")) for sign in ("<>", "="))
@@ -172,16 +176,21 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """Licence statements: doc_id, paragraph (line number from 0), family, probability, similarity and statement.
 
     A paragraph is a line, or several where a statement is wrapped over them; it
-    then has the number of the first. It is reported if it is more likely than not a licence statement
-    and has at least 0.8 of the five-word shingles of a template of its
-    family. Documents without one have no row, null and blank texts among
+    then has the number of the first. It is reported if it is more likely than
+    not a licence statement and has at least 0.8 of the five-word shingles of a
+    template of its family. One that speaks of licences and is a statement with a
+    probability of 0.9 or more, but fits no template, has the family `unknown`.
+    Documents without a statement have no row, null and blank texts among
     them; repeated rows are reported each time. Other columns are ignored.
     """
     templates = Templates(docs.sparkSession)
     model, slope, offset = learn_licences(docs, templates)
-    found = _scored(model, _features(paragraphs(docs).union(wrapped_statements(docs, templates))))
+    # A line without a telling word can neither fit a template nor name a licence.
+    lines = paragraphs(docs.where(F.col("text").rlike(TELLING)).select("doc_id", "text")).where(F.col("statement").rlike(TELLING))
+    found = _scored(model, _features(lines.union(wrapped_statements(docs, templates))))
     found = found.withColumn("probability", 1 / (1 + F.exp(-(slope * F.col("odds") + offset)))).where("probability > 0.5")
-    found = _with_shingles(found)
-    similarity = reduce(lambda rest, f: F.when(F.col("family") == f, templates.likeness(F.col("shingles"), f)).otherwise(rest), TEMPLATES, F.lit(0.0))
-    found = found.withColumn("similarity", similarity).where(F.col("similarity") >= SIMILARITY)
-    return found.select("doc_id", "paragraph", "family", "probability", "similarity", "statement")
+    found = found.withColumn("shingles", _shingles(F.col("words")))
+    found = found.withColumn("similarity", templates.nearest(F.col("shingles"), F.col("family"))).withColumn("nearest", templates.nearest(F.col("shingles")))
+    unknown = (F.col("nearest") < SIMILARITY) & (F.col("probability") >= SURE) & F.col("statement").rlike(NAMING)
+    family = F.when(F.col("similarity") >= SIMILARITY, F.col("family")).when(unknown, F.lit(UNKNOWN))
+    return found.withColumn("family", family).where("family is not null").select("doc_id", "paragraph", "family", "probability", "similarity", "statement")
