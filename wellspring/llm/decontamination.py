@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wellspring.llm.simhash import fingerprint, joined_shingles, shingle_hashes
-from wellspring.llm.tables import text_groups
+from wellspring.llm.tables import released, text_groups
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -130,7 +130,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 )
 
         kind = "long" if item_type == "bigint" else "string"
-        return docs.select("doc_id", "text").mapInArrow(look, f"doc_id {id_type}, item_id {kind}, first_word long, similarity double")
+        return docs.select("doc_id", "text").mapInArrow(released(look), f"doc_id {id_type}, item_id {kind}, first_word long, similarity double")
 
     found = [search(finder) for finder in _blocks(benchmark)]
     result = found[0]
@@ -142,7 +142,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item is found, with all their columns."""
     for finder in _blocks(benchmark):
-        docs = docs.mapInArrow(_without(finder), docs.schema)
+        docs = docs.mapInArrow(released(_without(finder)), docs.schema)
     return docs
 
 

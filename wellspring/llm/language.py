@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspring.llm.tables import saved, text_groups
+from wellspring.llm.tables import released, saved, text_groups
 
 #: Language codes by family; a code not listed is a family of its own.
 FAMILIES = {
@@ -104,7 +104,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel
             rows = [text_features(text) for _, texts in text_groups(batch) for text in texts]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.list_(pa.float32()))], ["lang", "features"])
 
-    described = saved(chosen.select("lang", "text").mapInArrow(describe, "lang string, features array<float>").where("features is not null"), "language-sample")
+    described = saved(chosen.select("lang", "text").mapInArrow(released(describe), "lang string, features array<float>").where("features is not null"), "language-sample")
     known = sorted(r["lang"] for r in described.select("lang").distinct().collect())
     if not known:
         return None
@@ -144,7 +144,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
             columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "lang_pred", "score"])
 
-    return rest.mapInArrow(predict, schema)
+    return rest.mapInArrow(released(predict), schema)
 
 
 def keep_identified(docs: DataFrame, sample: int = SAMPLE, least: float = LEAST_SCORE) -> DataFrame:

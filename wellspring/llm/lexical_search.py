@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspring.llm.tables import saved, text_groups
+from wellspring.llm.tables import released, saved, text_groups
 
 #: Slots of a sketch, and documents sketched at once.
 SLOTS, ROWS = 4096, 256
@@ -82,7 +82,7 @@ def _survey(docs: DataFrame, terms: frozenset[bytes]) -> Corpus:
         names, counts = zip((b" documents", documents), (b" terms", total), *holding.items())
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(counts, pa.int64())], ["term", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counted = docs.select("text").mapInArrow(released(count), "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
     found = {bytes(r["term"]): r["n"] for r in counted.collect()}
     return Corpus(found.pop(b" documents", 0), found.pop(b" terms", 0), found)
 
@@ -131,7 +131,7 @@ def _best_of_each_task(docs: DataFrame, items: list[Counter[bytes]], corpus: Cor
                     counts = [term_counts(text) for text in texts[start : start + ROWS]]
                     yield batch.column("doc_id").slice(first + start, len(counts)).to_pylist(), counts
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, "item long, doc_id long, score long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(released(search), "item long, doc_id long, score long")
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:

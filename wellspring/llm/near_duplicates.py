@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wellspring.llm.components import components
 from wellspring.llm.simhash import fingerprint, joined_shingles, shingle_hashes
-from wellspring.llm.tables import saved, text_groups
+from wellspring.llm.tables import released, saved, text_groups
 
 DISTANCE = 2
 #: Fingerprints with one half in common from which the half counts as crowded.
@@ -43,7 +43,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             found = pa.array(np.array(prints, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {id_type}, fingerprint long")
+    return docs.select("doc_id", "text").mapInArrow(released(compute), f"doc_id {id_type}, fingerprint long")
 
 
 def close_pairs(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:

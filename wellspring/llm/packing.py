@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.llm.byte_pairs import PairMerger
-from wellspring.llm.tables import saved, text_groups
+from wellspring.llm.tables import released, saved, text_groups
 
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 500_000
@@ -121,7 +121,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first, texts in text_groups(batch):
+            for first, texts in text_groups(batch, size=500_000):
                 ids = [x + end for x in words.encode(texts)]
                 before = [at, *accumulate((len(x) // 4 for x in ids), initial=at)][1:]
                 yield pa.RecordBatch.from_arrays(
@@ -130,7 +130,7 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1)
                 )
                 at = before[-1]
 
-    coded = saved(docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, part int, before long, ids binary"), "token-ids")
+    coded = saved(docs.select("doc_id", "text").mapInArrow(released(encode), f"doc_id {id_type}, part int, before long, ids binary"), "token-ids")
     sizes = coded.groupBy("part").agg(F.max(F.col("before") + F.octet_length("ids") / 4).cast("long").alias("n")).orderBy("part").collect()
     offsets = dict(zip([r["part"] for r in sizes], accumulate((r["n"] for r in sizes), initial=0)))
 
@@ -147,4 +147,4 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 1)
             names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], names)
 
-    return coded.mapInArrow(cut, f"doc_id {id_type}, start long, ids binary, doc_tokens long, sequence_id long, offset long")
+    return coded.mapInArrow(released(cut), f"doc_id {id_type}, start long, ids binary, doc_tokens long, sequence_id long, offset long")
