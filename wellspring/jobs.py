@@ -15,6 +15,7 @@ from wellspring.plans import (
     approximate,
     audits,
     backlog_reports,
+    database,
     first_visits,
     models,
     programme,
@@ -26,7 +27,7 @@ from wellspring.plans import (
     survey_quality,
     work_plans,
 )
-from wellspring.session import project_folder, workspace
+from wellspring.session import database_folder, project_folder, workspace
 from wellspring.sources import loaders
 from wellspring.sources.tables import Survey, read_table, table_path, write_table
 
@@ -69,12 +70,19 @@ def town_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.town_source_mix(_survey(spark, data_dir))
 
 
+def _town_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares kept in the session's database, which need no visits; computed where there is none."""
+    root = database_folder(spark)
+    stored = database.stored_town_shares(spark, root) if root else None
+    return access.town_source_mix(_survey(spark, data_dir)) if stored is None else stored.orderBy("town_name")
+
+
 def towns_by_river_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access.towns_by_river_share(access.town_source_mix(_survey(spark, data_dir)))
+    return access.towns_by_river_share(_town_shares(spark, data_dir))
 
 
 def broken_tap_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access.broken_tap_ratio(access.town_source_mix(_survey(spark, data_dir)))
+    return access.broken_tap_ratio(_town_shares(spark, data_dir))
 
 
 def town_dirty_well_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,23 +90,23 @@ def town_dirty_well_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def towns_by_shared_tap_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access.towns_by_shared_tap_share(access.town_source_mix(_survey(spark, data_dir)))
+    return access.towns_by_shared_tap_share(_town_shares(spark, data_dir))
 
 
 def province_towns_by_river_share(spark: SparkSession, data_dir: str, province: str = "Ombrae") -> DataFrame:
-    return access.province_towns_by_river_share(access.town_source_mix(_survey(spark, data_dir)), province)
+    return access.province_towns_by_river_share(_town_shares(spark, data_dir), province)
 
 
 def province_max_river_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access.province_max_river_share(access.town_source_mix(_survey(spark, data_dir)))
+    return access.province_max_river_share(_town_shares(spark, data_dir))
 
 
 def town_home_tap_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access.town_home_tap_access(access.town_source_mix(_survey(spark, data_dir)))
+    return access.town_home_tap_access(_town_shares(spark, data_dir))
 
 
 def provinces_all_towns_below(spark: SparkSession, data_dir: str, threshold: int = 50) -> DataFrame:
-    return access.provinces_all_towns_below(access.town_source_mix(_survey(spark, data_dir)), threshold)
+    return access.provinces_all_towns_below(_town_shares(spark, data_dir), threshold)
 
 
 def province_people_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +240,14 @@ def suggest_project_sources(spark: SparkSession, data_dir: str, max_distance: in
     return source_repairs.suggest_project_sources(survey.projects, survey.sources, max_distance)
 
 
+# The lasting database.
+
+def survey_database(spark: SparkSession, data_dir: str, name: str = database.DATABASE) -> DataFrame:
+    """Build the survey's database where the session keeps it, else in a fresh folder; returns its relations."""
+    root = database_folder(spark) or workspace(spark, "survey_database")
+    return database.build_database(_survey(spark, data_dir), root, name)
+
+
 # Checks and diagnostics.
 
 def check_project_keys(spark: SparkSession, data_dir: str) -> DataFrame:

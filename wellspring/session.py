@@ -41,3 +41,12 @@ def lasting_projects(spark: SparkSession) -> str | None:
 def project_folder(spark: SparkSession, label: str) -> str:
     """Where a job keeps the project table: the lasting folder, else a fresh one for this run."""
     return lasting_projects(spark) or workspace(spark, label)
+
+
+#: Session setting that names the shared folder of the survey's database.
+DATABASE_SETTING = "spark.wellspring.database"
+
+
+def database_folder(spark: SparkSession) -> str | None:
+    """The folder of the lasting database, or None where the session names none."""
+    return spark.conf.get(DATABASE_SETTING, None)
