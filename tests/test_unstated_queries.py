@@ -10,7 +10,7 @@ from tests.conftest import duck, scratch
 from wellspring import jobs, schemas
 from wellspring.plans import models, projects, relational, survey_quality
 from wellspring.plans.source_changes import resolve_source_id_chains
-from wellspring.sources.kept_table import read_latest
+from wellspring.sources.kept_table import read_current, read_latest
 from wellspring.sources.tables import Survey
 
 
@@ -192,10 +192,11 @@ def test_refresh_backlog_adds_nothing_on_rerun(spark, data_root):
     ids = [r[0] for r in first.select("project_id").orderBy("project_id").collect()]
     top = survey.projects.agg(F.max("project_id")).first()[0]
     assert ids == list(range(top + 1, top + 1 + added))
-    held = read_latest(spark, table, schemas.PROJECTS)
+    current = lambda: read_current(spark, table, survey.stored_projects, "project_id").select(*schemas.PROJECT_COLUMNS)
+    held = current()
     assert held.count() == survey.projects.count() + added
     assert projects.refresh_backlog(survey, held, table, quarantine).count() == 0
-    assert rows_of(read_latest(spark, table, schemas.PROJECTS)) == rows_of(held)
+    assert rows_of(current()) == rows_of(held)
 
 
 def test_refresh_backlog_pairs_match_brute_force(spark, data_root):

@@ -151,7 +151,7 @@ def refresh_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = _survey(spark, data_dir)
     root = project_folder(spark, "record_progress")
-    return projects.record_progress(survey.projects, survey.reports, f"{root}/projects", f"{root}/quarantine")
+    return projects.record_progress(survey.stored_projects, survey.reports, f"{root}/projects", f"{root}/quarantine")
 
 
 def maintain_project_table(spark: SparkSession, data_dir: str, inclusive_queue: bool = False) -> DataFrame:

@@ -15,14 +15,16 @@ from wellspring.operators.joins import heavy_keys, join_dimension
 from wellspring.plans.projects import (
     ACTION_SQL,
     CANDIDATES_SQL,
+    apply_reports,
     as_projects,
     greatest_id,
     new_recommendations,
     number_projects,
     recommendations,
-    record_progress,
+    winning_progress,
 )
 from wellspring.plans.source_changes import RETIRED, resolve_source_id_chains
+from wellspring.sources.kept_table import write_version
 from wellspring.sources.tables import Survey, snapshot
 
 
@@ -49,7 +51,8 @@ def maintain_project_table(
     missing = new_recommendations(follow_changes(recs, resolved), held)
     used = max(greatest_id(survey.projects), greatest_id(survey.reports))
     added = number_projects(as_projects(missing), used, ("source_id", "improvement"))
-    return record_progress(held.unionByName(added), survey.reports, table_path, quarantine_path)
+    projects = held.unionByName(added)
+    return write_version(apply_reports(projects, winning_progress(projects, survey.reports, quarantine_path)), table_path)
 
 
 # Reference SQL (DuckDB), for a table that starts from the stored projects.

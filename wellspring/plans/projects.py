@@ -18,7 +18,7 @@ from wellspring.functions.rules import improvement, needs_work
 from wellspring.operators.integrity import apply_defaults, assign_ids, first_broken_rule
 from wellspring.operators.latest import pick_per_key
 from wellspring.plans.first_visits import COMBINED_ROWS_SQL, locate, tested_first_visits
-from wellspring.sources.kept_table import write_version
+from wellspring.sources.kept_table import PART, PART_SIZE, add_rows, read_current, replace_parts, write_version
 from wellspring.sources.tables import Survey
 
 CANDIDATE_COLUMNS = (
@@ -89,24 +89,30 @@ def number_projects(rows: DataFrame, after: int, order=ID_ORDER) -> DataFrame:
 
 
 def validate_new_projects(numbered: DataFrame, after: int) -> None:
-    """Refuse to write IDs that repeat, are NULL, or overlap the table; or over-long values.
+    """Refuse to write IDs that leave gaps, repeat, are NULL, or overlap the table; or over-long values.
 
-    One aggregation over the numbered rows checks all of it.
+    One aggregation over the numbered rows checks all of it. As many IDs as
+    there are numbers from the first to the last, with the sum of all those
+    numbers and of their squares, are those numbers once each.
     """
     too_long = F.lit(0)
     for col, width in schemas.PROJECT_WIDTHS.items():
         too_long = too_long + F.coalesce((F.char_length(col) > width).cast("int"), F.lit(0))
+    place = (F.col("project_id") - after).cast("decimal(19,0)")
     stats = numbered.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("project_id").alias("ids"),
-        F.count_distinct("project_id").alias("distinct_ids"),
         F.min("project_id").alias("low"),
+        F.max("project_id").alias("high"),
+        F.sum(place).alias("total"),
+        F.sum(place * place).alias("squares"),
         F.sum(too_long).alias("too_long"),
     ).first()
-    if stats["ids"] != stats["rows"] or stats["distinct_ids"] != stats["rows"]:
-        raise ValueError("new project IDs repeat or are NULL")
-    if stats["low"] is not None and stats["low"] <= after:
+    n = stats["rows"]
+    if n and stats["low"] is not None and stats["low"] <= after:
         raise ValueError("new project IDs overlap existing ones")
+    if n and (stats["ids"] != n or stats["high"] != after + n or stats["total"] != n * (n + 1) // 2 or stats["squares"] != n * (n + 1) * (2 * n + 1) // 6):
+        raise ValueError("new project IDs repeat or are NULL")
     if stats["too_long"]:
         raise ValueError("new projects have values longer than their columns allow")
 
@@ -121,17 +127,20 @@ def load_projects(
     """Add candidate projects to the project table and return the added rows.
 
     Rows breaking the table's rules go to the quarantine with a reason; the
-    rest are numbered after the greatest existing ID and validated. Then the
-    existing rows and the new ones become the next version of the table, in
-    one step: a load that is rejected or stopped leaves the table as it was.
+    rest are numbered after the greatest ID of the `existing` projects, validated
+    and added in one step: a load that is rejected or stopped leaves the table
+    as it was, and existing projects are neither read nor written again.
     """
-    tagged = candidates.withColumn("reason", first_broken_rule(project_rules())).checkpoint(eager=True)
+    tagged = candidates.withColumn("reason", first_broken_rule(project_rules()))
     after = greatest_id(existing)
-    numbered = number_projects(tagged.where(F.col("reason").isNull()).drop("reason"), after, order)
-    validate_new_projects(numbered, after)
-    write_version(tagged.where(F.col("reason").isNotNull()), quarantine_path)
-    write_version(existing.select(*schemas.PROJECT_COLUMNS).unionByName(numbered), table_path)
-    return numbered
+    # Rejected rows are numbered last, so the others' IDs have no gaps.
+    order = [F.col("reason").isNotNull(), *(F.col(c).asc_nulls_first() for c in order)]
+    numbered = assign_ids(tagged, order, after, "project_id")
+    added = numbered.where(F.col("reason").isNull()).select(*schemas.PROJECT_COLUMNS)
+    validate_new_projects(added, after)
+    write_version(numbered.where(F.col("reason").isNotNull()).select(*tagged.columns), quarantine_path)
+    add_rows(added, table_path, "project_id")
+    return added
 
 
 def project_backlog(survey: Survey, table_path: str, quarantine_path: str) -> DataFrame:
@@ -228,12 +237,27 @@ def apply_reports(projects: DataFrame, winners: DataFrame) -> DataFrame:
     ])
 
 
-def record_progress(projects: DataFrame, reports: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Apply valid reports, quarantine the rest, and keep the result as the table's next version."""
+def winning_progress(projects: DataFrame, reports: DataFrame, quarantine_path: str) -> DataFrame:
+    """Per project its winning report; reports that cannot be applied go to the quarantine."""
     tagged = tag_reports(projects, reports).checkpoint(eager=True)
     write_version(tagged.where(F.col("reason").isNotNull()), quarantine_path)
-    winners = winning_reports(tagged.where(F.col("reason").isNull()))
-    return write_version(apply_reports(projects, winners), table_path)
+    return winning_reports(tagged.where(F.col("reason").isNull()))
+
+
+def record_progress(stored: DataFrame, reports: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Apply valid reports, quarantine the rest, and return the project table.
+
+    `stored` holds the projects that the table starts from. Only ranges of
+    project IDs that a valid report concerns are written again.
+    """
+    spark = stored.sparkSession
+    projects = read_current(spark, table_path, stored, "project_id")
+    winners = winning_progress(projects, reports, quarantine_path)
+    touched = winners.select(F.floor(F.col("project_id") / PART_SIZE).alias(PART)).distinct()
+    # One row per range of IDs, so every task can hold them all.
+    rows = projects.join(F.broadcast(touched), PART, "left_semi")
+    replace_parts(apply_reports(rows, winners), table_path, "project_id")
+    return read_current(spark, table_path, stored, "project_id").select(*schemas.PROJECT_COLUMNS)
 
 
 # Reference SQL (DuckDB).

@@ -39,13 +39,13 @@ def _read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
-def write_once(df: DataFrame, path: str, unit: str, unit_id: int) -> bool:
-    """Write `df` as unit `unit_id` unless that unit is committed; True when written."""
+def write_once(df: DataFrame, path: str, unit: str, unit_id: int, by: tuple[str, ...] = ()) -> bool:
+    """Write `df` as unit `unit_id`, partitioned by the columns `by`, unless that unit is committed; True when written."""
     spark = df.sparkSession
     if is_committed(spark, path, unit, unit_id):
         return False
     attempt = uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(f"{path}/{unit}={unit_id}/{ATTEMPT}={attempt}")
+    df.write.mode("errorifexists").partitionBy(*by).parquet(f"{path}/{unit}={unit_id}/{ATTEMPT}={attempt}")
     marker = spark.createDataFrame([(attempt,)], f"{ATTEMPT} string").coalesce(1)
     marker.write.mode("append").json(f"{path}/{COMMITS}/{unit}={unit_id}")
     return True

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellspring import schemas
 from wellspring.session import lasting_projects
-from wellspring.sources.kept_table import read_latest
+from wellspring.sources.kept_table import read_current
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -80,13 +80,18 @@ class Survey:
 
     @property
     def projects(self) -> DataFrame:
-        """The lasting project table where the session names one that exists, else the stored projects."""
-        def newest() -> DataFrame | None:
+        """The lasting project table where the session names one, else the stored projects."""
+        def newest() -> DataFrame:
             root = lasting_projects(self.spark)
-            return read_latest(self.spark, f"{root}/projects", schemas.PROJECTS) if root else None
+            stored = self.stored_projects
+            return read_current(self.spark, f"{root}/projects", stored, "project_id").select(stored.columns) if root else stored
 
-        kept = self.memo("lasting_projects", newest)
-        return self.table("backlog_projects") if kept is None else kept
+        return self.memo("projects", newest)
+
+    @property
+    def stored_projects(self) -> DataFrame:
+        """The projects that a lasting table starts from."""
+        return self.table("backlog_projects")
 
     @property
     def reports(self) -> DataFrame:
