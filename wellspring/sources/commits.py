@@ -39,16 +39,17 @@ def _read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
         raise
 
 
-def write_once(df: DataFrame, path: str, unit: str, unit_id: int, by: tuple[str, ...] = ()) -> bool:
-    """Write `df` as unit `unit_id`, partitioned by the columns `by`, unless that unit is committed; True when written."""
+def write_once(df: DataFrame, path: str, unit: str, unit_id: int, by: tuple[str, ...] = ()) -> str | None:
+    """Write `df` as unit `unit_id`, partitioned by the columns `by`; returns its folder, or None if the unit was committed before."""
     spark = df.sparkSession
     if is_committed(spark, path, unit, unit_id):
-        return False
+        return None
     attempt = uuid.uuid4().hex
-    df.write.mode("errorifexists").partitionBy(*by).parquet(f"{path}/{unit}={unit_id}/{ATTEMPT}={attempt}")
-    marker = spark.createDataFrame([(attempt,)], f"{ATTEMPT} string").coalesce(1)
+    folder = f"{path}/{unit}={unit_id}/{ATTEMPT}={attempt}"
+    df.write.mode("errorifexists").partitionBy(*by).parquet(folder)
+    marker = spark.range(0, 1, 1, 1).select(F.lit(attempt).alias(ATTEMPT))
     marker.write.mode("append").json(f"{path}/{COMMITS}/{unit}={unit_id}")
-    return True
+    return folder
 
 
 def read_committed(spark: SparkSession, path: str, schema: T.StructType, unit: str) -> DataFrame:

@@ -32,8 +32,7 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
     """Make `df` the table at `path` and return it read back; `df` may derive from the version before."""
     spark = df.sparkSession
     found = latest_unit(spark, path, VERSION)
-    write_once(df, path, VERSION, found[0] + 1 if found else 1)
-    return read_latest(spark, path, df.schema)
+    return spark.read.schema(df.schema).parquet(write_once(df, path, VERSION, found[0] + 1 if found else 1))
 
 
 def _changes(spark: SparkSession, path: str) -> tuple[str, str | None]:
