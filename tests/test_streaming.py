@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import time
 
 import pytest
@@ -107,3 +109,10 @@ def test_contamination_alerts(spark, data_dir):
     assert {r[0] for r in rows_of(result)} == first
     got = {r[0]: r[:3] for r in rows_of(result)}
     assert got == {r[0]: r[:3] for r in want}
+
+
+def test_alerts_do_not_depend_on_arrival_order(spark):
+    at = datetime.datetime(2023, 1, 1)
+    rows = [("w1", at, 0, "Contaminated: smell", 1), ("w1", at, 0, "Contaminated: colour", 1)]
+    for arrived in (rows, rows[::-1]):
+        assert [r["result"] for r in alerts.merge_alerts(spark.createDataFrame(arrived, alerts.PARTIAL).coalesce(1)).collect()] == ["Contaminated: colour"]

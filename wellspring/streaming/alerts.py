@@ -29,8 +29,8 @@ PARTIAL = "source_id string, first_contaminated_at timestamp_ntz, severity int,
 
 
 def _first_contamination(rows: DataFrame, date: str, severity: str, result: str, count: F.Column) -> DataFrame:
-    """Per source: earliest contaminated test (ties to the worse result) and the test count."""
-    earliest = F.min_by(F.struct(F.col(date), F.col(severity), F.col(result)), F.struct(F.col(date), -F.col(severity)))
+    """Per source: earliest contaminated test (ties to the worse result, then to the smallest text) and the test count."""
+    earliest = F.min_by(F.struct(F.col(date), F.col(severity), F.col(result)), F.struct(F.col(date), -F.col(severity), F.col(result)))
     return rows.groupBy("source_id").agg(earliest.alias("_first"), count.alias("contaminated_tests")).select(
         "source_id",
         F.col("_first").getField(date).alias("first_contaminated_at"),
