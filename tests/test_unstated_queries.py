@@ -235,18 +235,17 @@ def test_people_imputation_beats_a_global_median(spark, data_root):
 def test_risk_model_scores_every_untested_well(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     scored = jobs.contamination_risk_model(spark, data_dir)
-    untested = jobs.untested_wells(spark, data_dir)
-    assert scored.count() > 0
+    survey = Survey(spark, data_dir)
+    wells = survey.sources.where("lower(trim(type_of_water_source)) = 'well'")
+    untested = wells.join(survey.pollution.where("results is not null"), "source_id", "left_anti")
+    assert {r[0] for r in jobs.untested_wells(spark, data_dir).select("source_id").collect()} <= {r[0] for r in scored.select("source_id").collect()}
+    assert scored.count() == 174
     assert scored.where((F.col("contamination_risk") < 0) | (F.col("contamination_risk") > 1)).count() == 0
     assert {r[0] for r in scored.select("source_id").collect()} == {r[0] for r in untested.select("source_id").collect()}
 
 
 def test_risk_model_held_out_calibration(spark, data_root):
-    """On held-out tested wells the model is no worse than the base rate, and its AUC is reported.
-
-    The survey tables carry little contamination signal, so the check is
-    calibration (Brier score) rather than a discrimination threshold.
-    """
+    """On held-out tested wells the model is better calibrated than the base rate and ranks bad wells first."""
     survey = Survey(spark, f"{data_root}/sf0.01")
     rows = models.well_features(survey).where(F.col("label").isNotNull()).checkpoint()
     train, test = rows.randomSplit([0.7, 0.3], seed=5)
@@ -258,5 +257,5 @@ def test_risk_model_held_out_calibration(spark, data_root):
         F.avg((F.lit(base) - F.col("label")) ** 2).alias("base"),
     ).first()
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(scored)
-    print("held-out Brier", brier["model"], "base rate", brier["base"], "AUC", auc)
-    assert brier["model"] <= brier["base"] * 1.02
+    assert brier["model"] < brier["base"]
+    assert auc >= 0.8

@@ -23,12 +23,15 @@ from wellspring.sources.tables import Survey
 
 # Weight, in tested wells, of the province-wide rate when smoothing a town's rate.
 TOWN_RATE_PRIOR = 20.0
+#: Measures of a well's site, and whether each is known.
+SITE_FEATURES = ["depth", "latrine", "age", "depth_known", "latrine_known", "age_known"]
 
 
 def well_features(survey: Survey) -> DataFrame:
-    """One row per first-visited well: place, head count, queue and latest usable result.
+    """One row per well: site, place, head count, queue and latest usable result.
 
-    The place may be unknown; such a well is scored from the rates that remain.
+    The place is that of the first visit. It may be unknown, as may anything
+    about the site; such a well is scored from what remains.
     """
     wells = survey.sources.where(source_type() == "well").select("source_id", "number_of_people_served")
     visits = first_visit_records(survey, ("location_id", "source_id", "time_in_queue")).join(wells, "source_id")
@@ -39,8 +42,14 @@ def well_features(survey: Survey) -> DataFrame:
         latest=False,
     )
     latest = latest_pollution_result(survey.pollution).select("source_id", "result")
-    rows = first.join(latest, "source_id", "left")
+    # A depth of 0 stands for one that was not measured.
+    sites = survey.well_sites.dropDuplicates(["source_id"]).withColumn("depth_m", F.when(F.col("depth_m") > 0, F.col("depth_m")))
+    places = wells.select("source_id").distinct().join(first, "source_id", "left")
+    rows = places.join(latest, "source_id", "left").join(sites, "source_id", "left")
+    measures = {"depth": F.log1p("depth_m"), "latrine": F.log1p(F.greatest("latrine_distance_m", F.lit(0.0))), "age": (2020 - F.col("year_built")) / 10.0}
     return rows.select(
+        *[F.coalesce(value, F.lit(0.0)).alias(name) for name, value in measures.items()],
+        *[value.isNotNull().cast("double").alias(f"{name}_known") for name, value in measures.items()],
         "source_id", "province_name", "town_name",
         F.lower(F.trim(F.coalesce("location_type", F.lit("unknown")))).alias("location_type"),
         F.log1p(F.coalesce(F.col("number_of_people_served"), F.lit(0)).cast("double")).alias("log_people"),
@@ -77,7 +86,7 @@ def risk_pipeline() -> Pipeline:
     ]
     encoder = OneHotEncoder(inputCols=["province_name_ix", "location_type_ix"], outputCols=["province_oh", "type_oh"])
     features = VectorAssembler(
-        inputCols=["town_rate", "log_people", "queue", "province_oh", "type_oh"], outputCol="features"
+        inputCols=["town_rate", "log_people", "queue", "province_oh", "type_oh", *SITE_FEATURES], outputCol="features"
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, features, model])
@@ -93,7 +102,7 @@ def score_wells(model, training: DataFrame, wells: DataFrame) -> DataFrame:
 
 
 def contamination_risk_model(survey: Survey) -> DataFrame:
-    """Contamination risk of each untested first-visited well, learned from tested wells."""
+    """Contamination risk of each untested well, learned from the sites and places of tested wells."""
     rows = well_features(survey).checkpoint(eager=True)
     tested = rows.where(F.col("label").isNotNull())
     untested = rows.where(F.col("label").isNull())

@@ -37,6 +37,13 @@ POLLUTION = T.StructType([
     T.StructField("results", T.StringType()),
 ])
 
+WELL_SITES = T.StructType([
+    T.StructField("source_id", T.StringType()),
+    T.StructField("depth_m", T.DoubleType()),
+    T.StructField("latrine_distance_m", T.DoubleType()),
+    T.StructField("year_built", T.IntegerType()),
+])
+
 PRICES = T.StructType([
     T.StructField("improvement", T.StringType()),
     T.StructField("unit_cost_usd", T.LongType()),

@@ -74,6 +74,11 @@ class Survey:
     def pollution(self) -> DataFrame:
         return self.table("well_pollution")
 
+    @property
+    def well_sites(self) -> DataFrame:
+        """Where and how wells were dug; only the contamination model needs this table."""
+        return self.memo("well_sites", lambda: self.spark.read.schema(schemas.WELL_SITES).parquet(table_path(self.data_dir, "well_sites")))
+
     @property
     def prices(self) -> DataFrame:
         return self.table("infrastructure_cost")
