@@ -17,11 +17,13 @@ from wellspring.plans import (
     backlog_reports,
     first_visits,
     programme,
+    programme_effects,
     project_table,
     projects,
     relational,
     source_changes,
     source_repairs,
+    survey_coverage,
     survey_quality,
     work_plans,
 )
@@ -109,6 +111,12 @@ CASES = {
     "outdated_tap_counts": work_plans.OUTDATED_TAP_COUNTS_SQL,
     "suggest_project_sources": source_repairs.SUGGEST_PROJECT_SOURCES_SQL,
     "employee_visit_anomalies_by_source_type": audits.EMPLOYEE_VISIT_ANOMALIES_BY_SOURCE_TYPE_SQL,
+    "town_access_now": programme_effects.TOWN_ACCESS_NOW_SQL,
+    "programme_burndown": programme_effects.PROGRAMME_BURNDOWN_SQL,
+    "projects_without_need": programme_effects.PROJECTS_WITHOUT_NEED_SQL,
+    "account_for_sources": survey_coverage.ACCOUNT_FOR_SOURCES_SQL,
+    "safe_water_by_location": survey_coverage.SAFE_WATER_BY_LOCATION_SQL,
+    "shared_tap_queue_hours": survey_coverage.SHARED_TAP_QUEUE_HOURS_SQL,
 }
 
 

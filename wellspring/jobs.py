@@ -19,11 +19,13 @@ from wellspring.plans import (
     first_visits,
     models,
     programme,
+    programme_effects,
     project_table,
     projects,
     relational,
     source_changes,
     source_repairs,
+    survey_coverage,
     survey_quality,
     work_plans,
 )
@@ -470,6 +472,32 @@ def town_improvement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return programme.town_improvement_plan(survey.projects, survey.sources, survey.prices)
 
 
+def town_access_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    return programme_effects.town_access_now(_survey(spark, data_dir))
+
+
+def programme_burndown(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return programme_effects.programme_burndown(survey.projects, survey.reports)
+
+
+def projects_without_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    return programme_effects.projects_without_need(_survey(spark, data_dir))
+
+
+def account_for_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_coverage.account_for_sources(_survey(spark, data_dir))
+
+
+def safe_water_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_coverage.safe_water_by_location(_survey(spark, data_dir))
+
+
+def shared_tap_queue_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    survey = _survey(spark, data_dir)
+    return survey_coverage.shared_tap_queue_hours(survey.visits, survey.sources)
+
+
 def employee_visit_anomalies_by_source_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.employee_visit_anomalies_by_source_type(_survey(spark, data_dir))
 
