@@ -12,38 +12,54 @@ documents with similar numbers of terms always have one in common.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.llm.tables import saved
+from wellspring.operators.joins import shuffle_partitions
 
 #: Terms count as usual from this inverse document frequency (natural logarithm) up to that.
 BAND = (1.5, 8.0)
-#: Documents with fewer terms of the lexicon use all their terms.
+#: Documents with fewer usual terms are filled up to this many with their other terms of the lowest hashes.
 FEWEST = 8
-#: Document frequencies are counted for this many slots, to which terms are hashed.
-SLOTS = 1 << 18
 #: Hashes per fineness; a document's terms in further cells don't count.
 CELLS = 32
 
 
+class Lexicon(NamedTuple):
+    """The usual terms: rows of equal width, each the upper halves of the hashes that fall to it."""
+
+    table: bytes
+    rows: int
+
+
 def _terms(text: Column) -> Column:
     """Hashes of the distinct lower-case words."""
     words = F.split(F.lower(text), r"[\x20\x09-\x0D]+")
     return F.array_remove(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
 
 
-def learn_lexicon(texts: DataFrame) -> bytes:
-    """One byte per slot: 1 where the terms hashed to it lie within BAND. Counted over all rows of column text."""
-    slots = F.array_distinct(F.transform(_terms(F.col("text")), lambda h: F.pmod(h, F.lit(SLOTS))))
-    counts = saved(texts.select(F.explode(slots).alias("slot")).groupBy("slot").agg(F.count("*").alias("n")), "term-slots")
+def pack_lexicon(terms: list[int]) -> Lexicon:
+    rows = [b""] * max(1, len(terms) // 4)
+    for term in terms:
+        rows[term % len(rows)] += (term >> 32 & 0xFFFFFFFF).to_bytes(4, "big")
+    width = max(4, max(map(len, rows)))
+    return Lexicon(b"".join(row.ljust(width, b"\0") for row in rows), len(rows))
+
+
+def learn_lexicon(texts: DataFrame) -> Lexicon:
+    """The terms within BAND that two documents or more have, counted over all rows of column text.
+
+    A usual term stands in one document of exp(BAND[1]) at least, so there are
+    at most that many times the distinct terms of an average document, however
+    many documents there are. That bounds what the driver collects.
+    """
+    counts = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     total = texts.count()
     few, many = (total / math.exp(idf) for idf in reversed(BAND))
-    lexicon = bytearray(SLOTS)
-    for row in counts.where(F.col("n").between(few, many)).select("slot").collect():
-        lexicon[row["slot"]] = 1
-    return bytes(lexicon)
+    return pack_lexicon([row["term"] for row in counts.where(F.col("n").between(max(few, 2), many)).select("term").collect()])
 
 
 def _let(value: Column, body) -> Column:
@@ -51,14 +67,22 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def fingerprint_parts(text: Column, lexicon: bytes) -> Column:
+def _is_usual(term: Column, lexicon: Lexicon) -> Column:
+    width = len(lexicon.table) // lexicon.rows
+    start = (F.pmod(term, F.lit(lexicon.rows)) * width + 1).cast("int")
+    upper = F.unhex(F.lpad(F.hex(F.shiftrightunsigned(term, 32)), 8, "0"))
+    return F.contains(F.substring(F.lit(lexicon.table), start, F.lit(width)), upper)
+
+
+def fingerprint_parts(text: Column, lexicon: Lexicon) -> Column:
     """Struct of level and hashes: CELLS cells of 2**level, then CELLS of 2**(level + 1); null where a cell is empty."""
-    known = lambda h: F.substring(F.lit(lexicon), F.pmod(h, F.lit(SLOTS)).cast("int") + 1, 1) == F.lit(b"\x01")
-    both = _let(_terms(text), lambda terms: F.struct(terms.alias("terms"), F.filter(terms, known).alias("usual")))
-    chosen = _let(both, lambda b: F.when(F.size(b["usual"]) < FEWEST, b["terms"]).otherwise(b["usual"]))
+    both = _let(_terms(text), lambda terms: F.struct(terms.alias("terms"), F.filter(terms, lambda t: _is_usual(t, lexicon)).alias("usual")))
+    # One usual term more or less changes one term of the choice.
+    others = lambda b: F.slice(F.array_sort(F.array_except(b["terms"], b["usual"])), F.lit(1), FEWEST - F.size(b["usual"]))
+    chosen = _let(both, lambda b: F.when(F.size(b["usual"]) < FEWEST, F.concat(b["usual"], others(b))).otherwise(b["usual"]))
 
     def hashes(terms: Column, level: Column) -> Column:
-        # A cell is named by the upper half of a term's hash; the lower half named its slot.
+        # A cell is named by the upper half of a term's hash.
         cell = lambda h: F.pmod(F.shiftrightunsigned(h, 32), F.pow(F.lit(2), level).cast("long"))
         near = F.filter(terms, lambda h: cell(h) < CELLS)
         own = lambda near: F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda i: F.array_sort(F.filter(near, lambda h: cell(h) == i)))
@@ -86,6 +110,20 @@ def likeness(a: Column, b: Column) -> Column:
     return same.when(a["level"] == b["level"] + 1, equal(a["coarse"], b["fine"])).when(b["level"] == a["level"] + 1, equal(a["fine"], b["coarse"])).otherwise(0.0)
 
 
+def _id_ranges(docs: DataFrame) -> Column:
+    """Which of many ranges with about equal numbers of documents a doc_id lies in; null without an id."""
+    parts = 16 * shuffle_partitions(docs)
+    shares = ", ".join(f"{i / parts}D" for i in range(1, parts))
+    bounds = sorted(set(docs.agg(F.expr(f"percentile_approx(doc_id, array({shares}))")).first()[0] or [0]))
+    # Every step-th bound leads to the few among which the range ends.
+    step = math.isqrt(len(bounds)) + 1
+    as_array = lambda ids: F.expr(f"array({', '.join(f'{i}L' for i in ids)})")
+    reached = lambda ids: F.size(F.filter(ids, lambda bound: bound <= F.col("doc_id")))
+    skipped = F.greatest(reached(as_array(bounds[::step])) - 1, F.lit(0)) * step
+    found = skipped + reached(F.slice(as_array(bounds), skipped + 1, F.lit(step)))
+    return F.when(F.col("doc_id").isNotNull(), found.cast("long"))
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """`docs` with column next: a struct of the next document's `columns`, by descending doc_id; after the last comes the first.
 
@@ -95,12 +133,10 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     columns. Rows without an id follow each other in groups of their own; the
     last of a group has no next document (null).
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = math.isqrt(high - low + 1) if high is not None else 1
     nameless = -1 - F.pmod(F.xxhash64(*columns), F.lit(1000))
-    ranged = docs.withColumn("_range", F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), nameless))
+    ranged = docs.withColumn("_range", F.coalesce(_id_ranges(docs), nameless))
     tops = ranged.where("doc_id is not null").groupBy("_range").agg(F.max("doc_id").alias("_top"))
-    # One row per range: the square root of the number of ids.
+    # One row per range.
     above = F.coalesce(F.lead("_range").over(Window.orderBy("_range")), F.min("_range").over(Window.partitionBy()))
     tops = saved(tops.select("_top", above.alias("_above")), "id-ranges")
     places = F.when(F.col("_above").isNull(), F.array(F.struct(F.col("_range").alias("range"), F.lit(False).alias("copy")))).otherwise(
