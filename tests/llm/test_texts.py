@@ -96,6 +96,16 @@ def test_notices_on_few_pages_of_a_site_are_cut(spark):
     assert {r["doc_id"] for r in drop_boilerplate(docs).where("n_dropped = 1").collect()} == {*range(0, 600, 50)}
 
 
+def test_the_share_of_a_sites_pages_decides(spark):
+    notice = "Reader comments are closed"
+    sites = [(site, i) for site, pages in (("small", 600), ("large", 4500)) for i in range(pages)]
+    # Made-up columns named like those that the operation works with.
+    docs = spark.createDataFrame([(i, f"first {site} {i}\nlast {site} {i}" + f"\n{notice}" * (i % 60 == 0 and i < 600), site, 1, 2, 3) for site, i in sites], "doc_id long, text string, source string, marks long, kept long, doc long")
+    found = drop_boilerplate(docs)
+    assert found.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert {(r["source"], r["doc_id"], r["marks"], r["kept"], r["doc"]) for r in found.where("n_dropped = 1").collect()} == {("small", i, 1, 2, 3) for i in range(0, 600, 60)}
+
+
 def test_licences(spark, odd_docs, no_docs):
     licences = {1: ("MIT", "Released under the MIT License."), 2: ("GPL", "This work is licensed under the GNU General Public License, version 2."), 3: ("Apache", "Licensed under the Apache License, Version 2.0.")}
     others = [f"{text} number {i}" for i, (_, text) in enumerate(sentences(30, 3))] + ["The license of the driver was released under pressure."]

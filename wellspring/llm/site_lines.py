@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wellspring.llm.tables import saved
 
 #: Share of a site's pages from which a line is boilerplate. Ordinary lines hardly recur, so even a large site's rarer notices stand out.
-RATIO = 0.002
+RATIO = 0.0025
+#: On sites too small for the ratio to mean anything, a line needs this many pages.
+MIN_PAGES = 5
 #: Pages are compared by their runs of this many words, of which the ones with the lowest hashes are taken.
 RUN, SAMPLE = 3, 32
 
@@ -61,7 +63,7 @@ def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int) -> DataFram
     return saved(common.groupBy("source").agg(F.collect_list("mark").alias("marks")), "boilerplate")
 
 
-def drop_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = 10) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """`docs` with boilerplate lines cut from text, and n_lines and n_dropped added (or replaced).
 
     Lines count as equal without surrounding white space; blank lines stay.
@@ -70,19 +72,20 @@ def drop_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = 10)
     becomes empty. Each row gives one row, repeated rows included, and other
     columns are kept.
     """
-    common = boilerplate_lines(docs, ratio, min_pages).toDF("_site", "_marks")
+    common = boilerplate_lines(docs, ratio, min_pages)
     rest = docs.drop("n_lines", "n_dropped")
-    lines = _lines(F.col("text"))
-    stays = lambda line: ~F.coalesce(F.array_contains("_marks", _mark(line)), F.lit(False))
-    joined = rest.join(common, F.col("source") == F.col("_site"), "left")
-    kept = joined.withColumn("_kept", F.when(F.col("_marks").isNotNull(), F.filter(lines, stays)).otherwise(lines))
-    n_lines, n_kept = (F.when(F.col("text").isNull(), 0).otherwise(F.size(x)) for x in (lines, F.col("_kept")))
-    text = F.when(n_kept < n_lines, F.array_join("_kept", "\n")).otherwise(F.col("text"))
-    columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in rest.columns]
+    # The document stays in a column of its own, so none of its names can clash.
+    joined = rest.select(F.struct("*").alias("doc")).join(common, F.col("doc.source") == F.col("source"), "left")
+    lines = _lines(F.col("doc.text"))
+    stays = lambda line: ~F.coalesce(F.array_contains("marks", _mark(line)), F.lit(False))
+    kept = joined.withColumn("kept", F.when(F.col("marks").isNotNull(), F.filter(lines, stays)).otherwise(lines))
+    n_lines, n_kept = (F.when(F.col("doc.text").isNull(), 0).otherwise(F.size(x)) for x in (lines, F.col("kept")))
+    text = F.when(n_kept < n_lines, F.array_join("kept", "\n")).otherwise(F.col("doc.text"))
+    columns = [(text if c == "text" else F.col("doc")[c]).alias(c) for c in rest.columns]
     return kept.select(*columns, n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_dropped"))
 
 
-def without_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = 10) -> DataFrame:
+def without_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """The documents with boilerplate lines cut and the columns as before; n_chars, where present, follows the text.
 
     Documents left without any text by the cut go.
