@@ -1,6 +1,7 @@
 """Components, near duplicates and benchmark passages against brute force."""
 
 import random
+from collections import Counter
 
 import pytest
 import xxhash
@@ -88,3 +89,29 @@ def test_passages_are_found_and_clean_documents_left_alone(spark, odd_docs, no_d
     assert [r["doc_id"] for r in drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [2, 6]
     assert find_passages(odd_docs, benchmark).count() == find_passages(no_docs, benchmark).count() == 0
     assert drop_contaminated(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
+
+
+def test_passages_against_comparing_every_stretch_with_every_item(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
+    prose = lambda n: rng.choices(words, k=n)
+    items = [prose(rng.randrange(12, 60)) for _ in range(40)]
+    texts = []
+    for i in range(200):
+        # Made-up passages with up to three words changed, so that some fall below the limit.
+        passage = list(items[i % 40])
+        for _ in range(i % 4):
+            passage[rng.randrange(len(passage))] = "changed"
+        texts.append(prose(rng.randrange(30)) + passage + prose(rng.randrange(30)))
+    runs = lambda w: Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4))
+    want = set()
+    for d, text in enumerate(texts):
+        for n, item in enumerate(items):
+            own, size = runs(item), len(item)
+            alike = (2 * (own & runs(text[i : i + size])).total() / (2 * own.total()) for i in range(len(text) - size + 1))
+            if max(alike, default=0) >= 0.8:
+                want.add((d, n))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_passages(docs, benchmark).collect()}
+    assert found <= want and len(found) >= 0.9 * len(want) and len(want) > 80

@@ -2,7 +2,7 @@
 
 Every stretch of a document that is as long as a benchmark item gets a
 SimHash fingerprint of its five-word shingles. A table of fingerprint blocks
-finds all items within a radius, and the shingles themselves then decide.
+finds all items of that length within a radius, and the shingles themselves then decide.
 
 Only stretches that have a shingle in common with an item are worth a
 fingerprint: without one their similarity is zero. Benchmarks are a stated
@@ -42,9 +42,10 @@ class PassageFinder:
     """One block of benchmark items, ready to be looked for in texts."""
 
     def __init__(self, items: list[Row]):
-        self.ids, self.counts, self.prints, self.sizes = [], [], [], []
+        self.ids, self.counts, self.prints = [], [], []
         self.word_ids: dict[str, int] = {}
-        self.table: dict[tuple[int, int], list[int]] = defaultdict(list)
+        # By length in words, block and byte: only items as long as a stretch are compared with it.
+        self.table: dict[tuple[int, int, int], list[int]] = defaultdict(list)
         places = defaultdict(list)
         for row in items:
             words = words_of(row["text"] or "")
@@ -55,10 +56,9 @@ class PassageFinder:
             self.ids.append(row["item_id"])
             self.counts.append(Counter(shingles))
             self.prints.append(mark)
-            self.sizes.append(len(words))
             for block, byte in enumerate(mark.to_bytes(8, "big")):
                 for flip in NEAR_BYTE:
-                    self.table[block, byte ^ flip].append(item)
+                    self.table[len(words), block, byte ^ flip].append(item)
             numbers = np.array([self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words], dtype=np.uint64)
             for at, key in enumerate(self._keys(numbers).tolist()):
                 places[key].append((at, len(words)))
@@ -89,9 +89,9 @@ class PassageFinder:
         for start, size in sorted(stretches):
             shingles = joined_shingles([w.encode() for w in words[start : start + size]], SHINGLE)
             mark, counts = fingerprint(shingle_hashes(shingles)), Counter(shingles)
-            near = set().union(*(self.table.get((block, byte), ()) for block, byte in enumerate(mark.to_bytes(8, "big"))))
+            near = set().union(*(self.table.get((size, block, byte), ()) for block, byte in enumerate(mark.to_bytes(8, "big"))))
             for item in near:
-                if self.sizes[item] != size or (mark ^ self.prints[item]).bit_count() > RADIUS:
+                if (mark ^ self.prints[item]).bit_count() > RADIUS:
                     continue
                 common = (counts & self.counts[item]).total()
                 alike = 2 * common / (len(shingles) + self.counts[item].total())
