@@ -36,6 +36,17 @@ def test_no_python_rows_or_cartesian_products(spark, data_root, name):
         assert bad not in plan
 
 
+@pytest.mark.parametrize("name", ["people_needing_improvement"])
+def test_no_task_joins_visits_and_makes_them_distinct(spark, data_root, name):
+    plan = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().sparkPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    assert any("Join" in line for line in plan)
+    for i, line in enumerate(plan):
+        if "Aggregate(keys=[" in line and "record_id" in line.split("]")[0]:
+            end = next((j for j in range(i + 1, len(plan)) if depth[j] <= depth[i]), len(plan))
+            assert not any("Join" in below for below in plan[i + 1 : end])
+
+
 def test_flagship_prunes_columns_and_pushes_the_first_visit_filter(spark, data_root):
     plan = formatted(jobs.province_source_mix(spark, f"{data_root}/sf0.01"))
     visit_scans = [s for s in plan.split("Scan parquet") if "survey_visits.parquet" in s.split("ReadSchema")[0]]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wellspring import schemas
 from wellspring.functions.labels import canonical, folded, is_label, source_type
-from wellspring.functions.rules import needs_work
+from wellspring.functions.rules import is_polluted, needs_work
 from wellspring.operators.integrity import (
     check_allowed_values,
     check_foreign_key,
@@ -27,7 +27,7 @@ from wellspring.operators.integrity import (
 )
 from wellspring.operators.joins import join_dimension
 from wellspring.operators.latest import pick_per_key
-from wellspring.plans.first_visits import crowded_locations, first_visit_records, locate, tested_first_visits
+from wellspring.plans.first_visits import crowded_locations, first_visit_records, locate
 from wellspring.sources.tables import Survey
 
 # Project table rules.
@@ -236,9 +236,14 @@ def people_needing_improvement(survey: Survey) -> DataFrame:
     """Per province: sources and people served, and those of sources that need work.
 
     Each source counts once, in the province of its first visit with the
-    smallest record_id; it needs work when any of its combined rows qualifies.
+    smallest record_id; it needs work when any of its first visits qualifies,
+    or any pollution test. Copies of a record change nothing.
     """
-    rows = locate(survey, tested_first_visits(survey), ["province_name"])
+    visits = survey.visits.where(F.col("visit_count") == 1).select(
+        "record_id", "source_id", "location_id", "time_in_queue"
+    )
+    polluted = survey.pollution.where(is_polluted()).groupBy("source_id").agg(F.max("results").alias("results"))
+    rows = locate(survey, visits, ["province_name"]).join(survey.sources, "source_id").join(polluted, "source_id", "left")
     per_source = rows.groupBy("source_id").agg(
         F.min_by("province_name", "record_id").alias("province_name"),
         F.max(needs_work().cast("int")).alias("_needs"),
