@@ -36,7 +36,7 @@ def test_no_python_rows_or_cartesian_products(spark, data_root, name):
         assert bad not in plan
 
 
-@pytest.mark.parametrize("name", ["people_needing_improvement"])
+@pytest.mark.parametrize("name", ["people_needing_improvement", "join_group_total", "province_people_totals"])
 def test_no_task_joins_visits_and_makes_them_distinct(spark, data_root, name):
     plan = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().sparkPlan().toString().splitlines()
     depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
