@@ -34,6 +34,20 @@ def test_word_ids_equal_the_library(vocabularies):
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in got] == want
 
 
+def test_words_of_many_texts_are_learned_together(vocabularies):
+    path = os.path.join(vocabularies, "word_bpe_49k.json")
+    rng = random.Random(8)
+    # Made-up words of letters that need no normalization, some with capitals, digits or closing marks.
+    texts = [" ".join("".join(rng.choices("abceéñßÉȺİ", k=rng.randrange(1, 9))) + rng.choice(["", "", ".", "?!", "'s", "3,"]) for _ in range(40)) for _ in range(50)]
+    words = WordIds(open(path, encoding="utf-8").read())
+    checked, plain = [], words.plain
+    words.plain = lambda text: checked.append(text) or plain(text)
+    got = words.encode(texts)
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in got] == want
+    assert len(checked) == 1
+
+
 def test_vocabularies_of_another_kind_are_refused(vocabularies):
     byte_level, word_level = (open(os.path.join(vocabularies, n), encoding="utf-8").read() for n in ("byte_bpe_50k.json", "word_bpe_49k.json"))
     with pytest.raises(ValueError):

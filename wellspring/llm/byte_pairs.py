@@ -13,7 +13,7 @@ import json
 
 import numpy as np
 
-NO_PAIR = np.iinfo(np.int64).max
+NO_PAIR = np.iinfo(np.int32).max
 
 
 def byte_letters() -> list[str]:
@@ -34,34 +34,41 @@ class PairMerger:
         model = json.loads(spec)["model"]
         vocab, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        made = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
+        made = np.array([vocab[a + b] for a, b in pairs], dtype=np.int32)
         if model["type"] != "BPE" or len(np.unique(made)) != len(made):
             raise ValueError("a byte-level BPE vocabulary is needed in which each merge makes a symbol of its own")
         letters = byte_letters()
         self.base = max(vocab.values()) + 1
-        self.first = np.array([vocab[x] for x in letters], dtype=np.int64)
-        self.last = np.array([vocab[x + suffix] for x in letters], dtype=np.int64)
-        keys = np.array([vocab[a] * self.base + vocab[b] for a, b in pairs], dtype=np.int64)
+        self.first = np.array([vocab[x] for x in letters], dtype=np.int32)
+        self.last = np.array([vocab[x + suffix] for x in letters], dtype=np.int32)
+        # The narrowest type that holds a pair is the quickest to search.
+        self.wide = np.uint32 if self.base <= 2**16 else np.uint64
+        keys = np.array([vocab[a] * self.base + vocab[b] for a, b in pairs], dtype=self.wide)
         order = np.argsort(keys)
-        self.keys, self.ranks, self.made = keys[order], order.astype(np.int64), made
+        self.keys, self.ranks, self.made = keys[order], order.astype(np.int32), made
+        # Ranks of all pairs of bytes, within a word and at its end.
+        self.inner, self.closing = (self._rank(np.repeat(self.first, 256), np.tile(x, 256)) for x in (self.first, self.last))
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left * self.base + right
+        key = left.astype(self.wide) * self.wide(self.base) + right.astype(self.wide)
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.ranks[at], NO_PAIR)
+        return np.where(self.keys[at] == key, self.ranks[at], np.int32(NO_PAIR))
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(symbols of all words end to end, number of symbols of each word)."""
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         data = np.frombuffer(b"".join(words), dtype=np.uint8)
-        symbols, owner = self.first[data], np.repeat(np.arange(len(words)), sizes)
+        symbols, owner = self.first[data], np.repeat(np.arange(len(words), dtype=np.int32), sizes)
         ends = np.cumsum(sizes)[sizes > 0] - 1
         symbols[ends] = self.last[data[ends]]
         done: list[tuple[np.ndarray, np.ndarray]] = []
         # rank[i] is that of the pair (i, i + 1); the last symbol of a word has none.
-        rank = np.full(len(symbols), NO_PAIR)
-        inner = np.flatnonzero(owner[:-1] == owner[1:])
-        rank[inner] = self._rank(symbols[inner], symbols[inner + 1])
+        rank = np.full(len(symbols), NO_PAIR, dtype=np.int32)
+        pairs = data[:-1].astype(np.int32) * 256 + data[1:]
+        rank[:-1] = self.inner[pairs]
+        before = ends[ends > 0] - 1
+        rank[before] = self.closing[pairs[before]]
+        rank[ends] = NO_PAIR
         while len(symbols):
             starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
             lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.r_[starts, len(symbols)]))

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, chain, compress
+from operator import not_
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,7 @@ from wellspring.llm.tables import released, saved, text_groups
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 500_000
 #: Words of printable ASCII and precomposed Latin letters need no Unicode normalization.
-PLAIN = r"[\x21-\x7EÀ-ɏ]+"
+PLAIN = r"[\x20-\x7EÀ-ɏ]*"
 
 #: Marks that close a word; a run of them is one piece.
 MARKS = ".,;:!?"
@@ -54,34 +55,31 @@ class WordIds:
         self.special = [t["content"].lower().encode() for t in settings["added_tokens"]]
         self.pieces, self.plain = regex.compile(cut["pattern"]["Regex"]).findall, regex.compile(PLAIN).fullmatch
 
-    def _cut(self, word: bytes) -> tuple[bytes, ...] | None:
-        """The lower-case pieces of a word, or None where the library has to encode it.
-
-        Most words are ASCII letters with at most a closing mark.
-        """
-        stem = word.rstrip(MARKS.encode())
-        if stem.isalpha():
-            return (stem.lower(),) if len(stem) == len(word) else (stem.lower(), word[len(stem) :])
-        text = word.decode()
-        if not word.isascii() and not self.plain(text):
-            return None
-        text = text.lower()
-        letters = text.rstrip(MARKS)
-        if letters.isalpha():
-            return (letters.encode(), text[len(letters) :].encode()) if len(letters) < len(text) else (text.encode(),)
-        return tuple(piece.encode() for piece in self.pieces(text))
-
     def _learn(self, words: set[bytes], special: set[bytes]) -> None:
-        known = self.known
+        """Note the ids of words; most are letters with at most closing marks, so each stem is encoded once."""
+        known, plain = self.known, self.plain
         whole = {word for word in words if word.isalpha() and word.islower()} - special
-        rest = words - whole
-        cut = {word: pieces for word in rest - special if (pieces := self._cut(word)) is not None}
-        new = list(whole.union(chain.from_iterable(cut.values())).difference(known))
+        rest, other = list(words - whole - special), list(words & special)
+        text = b" ".join(rest).decode()
+        if not plain(text):
+            outside = {word for word in rest if not word.isascii() and not plain(word.decode())}
+            other += outside
+            rest = [word for word in rest if word not in outside]
+            text = b" ".join(rest).decode()
+        # One pass over all words at once takes less time than a few calls for each.
+        text = text.lower()
+        lower, stems = text.encode().split(b" "), [word.rstrip(MARKS) for word in text.split(" ")]
+        simple = [stem.isalpha() for stem in stems]
+        stems = " ".join(stems).encode().split(b" ")
+        ends = [word[len(stem) :] for word, stem in zip(lower, stems)]
+        cut = {word: [piece.encode() for piece in self.pieces(low.decode())] for word, low in compress(zip(rest, lower), map(not_, simple))}
+        whole.update(compress(stems, simple), compress(ends, simple), chain.from_iterable(cut.values()))
+        new = list(whole.difference(known))
         symbols, sizes = self.merger.merge(new)
-        data, ends = symbols.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
-        known.update((piece, data[a:b]) for piece, a, b in zip(new, [0, *ends], ends))
-        known.update((word, b"".join([known[x] for x in p])) for word, p in cut.items() if len(p) > 1 or p[0] != word)
-        other = [word for word in rest if word not in cut]
+        data, places = symbols.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+        known.update(zip(new, [data[a:b] for a, b in zip([0, *places], places)]))
+        known.update([(word, known[stem] + known[end]) for word, stem, end in compress(zip(rest, stems, ends), simple)])
+        known.update([(word, b"".join([known[x] for x in pieces])) for word, pieces in cut.items()])
         coded = self.library.encode_batch([word.decode() for word in other], add_special_tokens=False)
         known.update((word, np.array(c.ids, dtype="<u4").tobytes()) for word, c in zip(other, coded))
 
