@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from tests import edge_survey
 from tests.compare import rows_of, sql_rows
 from tests.conftest import duck, scratch
 from wellspring.plans import access, projects
@@ -84,6 +85,32 @@ def test_recommendations(spark, data_dir):
     assert rows_of(result) == sql_rows(duck(data_dir), projects.FIRST_RECOMMENDATIONS_SQL)
 
 
+def test_recommendations_take_copies_without_making_rows_distinct(spark, monkeypatch):
+    # S05 is listed and visited twice, S17 has no type or queue, and every visit arrives twice.
+    survey = Survey(spark, edge_survey.build(
+        spark, sources=[*edge_survey.SOURCES, edge_survey.SOURCES[4], ("S17", None, None, "L1", None, "-")]
+    ))
+    arrivals, out, plans = scratch(), scratch(), []
+    for name in ("first", "again"):
+        survey.visits.write.parquet(f"{arrivals}/{name}")
+    recommend = projects.recommendations
+
+    def noted(*args, **options):
+        rows = recommend(*args, **options)
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(projects, "recommendations", noted)
+    result = visits.recommendations(spark, f"{arrivals}/*", survey, f"{out}/t", f"{out}/c")
+    assert sorted(result.collect(), key=lambda r: r["source_id"]) == [
+        ("S02", "Diagnose local infrastructure", 2), ("S04", None, 4), ("S05", "Drill well", 5),
+        ("S06", "Drill well", 6), ("S07", "Drill well", 7), ("S08", "Install RO filter", 8),
+        ("S10", "Install UV filter", 10), ("S12", "Install 1 taps nearby", 12),
+        ("S13", "Install 2 taps nearby", 13), ("S15", "Drill well", 15),
+    ]
+    assert plans and not any("Aggregate" in plan for plan in plans)
+
+
 def test_progress_merge(spark, data_dir):
     folder, deliver = arrive(spark, data_dir, "progress_reports")
     out = scratch()

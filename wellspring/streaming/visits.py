@@ -146,12 +146,13 @@ def recommendations(
     """Each (source, action) recommended once, with the smallest record_id that yields it.
 
     Each source's different pollution results are listed once per run, not in every batch.
+    Copies of a visit or source stay in, as they cannot change the smallest record_id.
     """
     results = survey.pollution.select("source_id", "results").distinct()
     prepared = survey.with_table("well_pollution", write_table(results, workspace(spark, "pollution-results")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = projects.recommendations(prepared.with_visits(batch))
+        recs = projects.recommendations(prepared.with_visits(batch), copies=True)
         partial = recs.groupBy("source_id", "improvement").agg(F.min("record_id").alias("first_record_id"))
         batch_folders(table_path, merge_recommendations, _schema(RECOMMENDED), compact_every)(partial, batch_id)
 
