@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests import edge_survey
 from tests.compare import rows_of
 from tests.conftest import scratch
 from wellspring import jobs
 from wellspring.session import PROJECTS_SETTING
-from wellspring.plans import projects
+from wellspring.plans import project_table, projects
 from wellspring.sources import commits, kept_table
 from wellspring.sources.tables import Survey
 
@@ -35,6 +36,28 @@ def test_second_upkeep_changes_nothing(spark, data_root, lasting, folder):
     assert jobs.uv_filter_count(spark, data_dir).first()[0] == sum("uv filter" in (r[6] or "").lower() for r in first)
 
 
+def test_copies_change_no_project_and_nothing_is_made_distinct(spark, monkeypatch):
+    # S17 has no type or queue; a copy of every visit and source is added below.
+    survey = Survey(spark, edge_survey.build(spark, sources=[*edge_survey.SOURCES, ("S17", None, None, "L1", None, "-")]))
+    twice = survey.with_visits(survey.visits.union(survey.visits)).with_table(
+        "water_sources", survey.sources.union(survey.sources)
+    )
+    recommend, plans = project_table.recommendations, []
+
+    def noted(*args, **options):
+        rows = recommend(*args, **options)
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(project_table, "recommendations", noted)
+    once, again = (
+        rows_of(project_table.maintain_project_table(s, f"{root}/projects", f"{root}/quarantine"))
+        for s, root in ((survey, scratch()), (twice, scratch()))
+    )
+    assert len(once) == 10 and again == once
+    assert plans and not any("Aggregate" in plan for plan in plans)
+
+
 def test_jobs_build_on_each_other(spark, data_root, lasting):
     data_dir = f"{data_root}/sf0.001"
     added = jobs.refresh_backlog(spark, data_dir).count()

@@ -47,7 +47,8 @@ def maintain_project_table(
     """
     resolved = snapshot(resolve_source_id_chains(survey.changes))
     held = snapshot(follow_changes(survey.projects, resolved))
-    recs = snapshot(recommendations(survey, inclusive_queue=inclusive_queue))
+    # Copies of a visit or source stay in: only the first visit per source and action becomes a project.
+    recs = snapshot(recommendations(survey, inclusive_queue=inclusive_queue, copies=True))
     missing = new_recommendations(follow_changes(recs, resolved), held)
     used = max(greatest_id(survey.projects), greatest_id(survey.reports))
     added = number_projects(as_projects(missing), used, ("source_id", "improvement"))
