@@ -9,7 +9,7 @@ from tests.compare import ordered_rows, rows_of
 from tests.conftest import scratch
 from wellspring import jobs, schemas
 from wellspring.functions.rules import improvement
-from wellspring.plans import access, backlog_reports, projects
+from wellspring.plans import access, audits, backlog_reports, projects
 from wellspring.sources.tables import Survey
 
 SHARES = ["river", "shared_tap", "tap_in_home", "tap_in_home_broken", "well"]
@@ -162,3 +162,16 @@ def test_snapshot_ignores_later_input_changes(spark):
         f"{folder}/water_sources.parquet"
     )
     assert rows_of(snap) == before
+
+
+def test_queue_audit_counts_copies_once(spark):
+    # Made-up taps at one location: four queue 10 minutes and one 200; S25 has no queue.
+    taps = [(f"S2{i}", " Shared_tap", 10, "L4", queue, "-") for i, queue in enumerate([10, 10, 10, 10, 200, None])]
+    survey = Survey(spark, edge_survey.build(spark, sources=taps))
+    twice = survey.with_visits(survey.visits.union(survey.visits)).with_table(
+        "water_sources", survey.sources.union(survey.sources)
+    )
+    for tables in (survey, twice):
+        assert rows_of(audits.employee_visit_anomalies_by_source_type(tables)) == [
+            (5, 7, "L4", "S24", "shared_tap", 200, 10.0, 0.0, 6, 1)
+        ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -147,6 +148,22 @@ def test_salted_join_equals_plain_join(spark):
         assert salted == plain
 
 
+def test_join_drops_copies_in_its_own_shuffle(spark):
+    from wellspring.operators.joins import join_dimension
+
+    # Made-up facts: every row comes twice; some keys are NULL or unknown.
+    rows = [(i, k) for i, k in enumerate(["hot", "hot", "hot", "a", "gone", None] * 20)]
+    fact = spark.createDataFrame(rows * 2, "i int, k string").repartition(5)
+    dim = spark.createDataFrame([("hot", 1), ("a", 2)], "k string, v int")
+    for how in ("inner", "left"):
+        want = sorted(tuple(r) for r in fact.distinct().join(dim, "k", how).select("i", "k", "v").collect())
+        for hot in ([], ["hot"]):
+            joined = join_dimension(fact, dim, "k", how, hot, spread=7, distinct=True)
+            assert sorted(tuple(r) for r in joined.select("i", "k", "v").collect()) == want
+            shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", joined._jdf.queryExecution().executedPlan().toString())
+            assert shuffles and not any("i#" in keys for keys in shuffles)
+
+
 def test_hot_keys_follow_the_partition_count(spark):
     from wellspring.operators.joins import heavy_keys, join_dimension
 

employee_visit_anomalies_by_source_type: drop copies in the shuffle that takes visits to locations

Symptom: The audit shuffled almost four times its input; visits and sources each went through a shuffle of their own only to drop copies.
Evidence: Of 344 MB shuffled for 0.09 GB of input, 80 MB served to make visits and sources distinct before they were joined.
Fix: Copies stay in until visits are shuffled and sorted for the join to locations; there they lie side by side and count once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1279 -> 1042 s, shuffle 3.37 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 1476 -> 1040 MB; at 6 GB of input CPU 4953 -> 3863 s, shuffle 22.68 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 1594 -> 1745 MB; with hot keys, at 1 GB of input CPU 1248 -> 1006 s, shuffle 3.20 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 1275 -> 889 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Share of the rows from which a key counts as hot however few the partitions.
@@ -64,6 +64,7 @@ def join_dimension(
     how: str = "inner",
     hot: Sequence = (),
     spread: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Many-to-one join of `fact` to `dim` (unique on `key`), salting hot keys.
 
@@ -74,18 +75,33 @@ def join_dimension(
     The i-th most frequent key holds 1/i of the rows at most, so later keys
     need fewer salt values. Dimension rows are replicated once per salt value
     of their key; the join itself is Spark's choice.
+
+    With `distinct`, equal `fact` rows count once. They share their key and
+    salt, so the join's own shuffle and sort bring them together.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"join_dimension supports inner and left joins, not {how}")
     if not hot:
-        return fact.join(dim, key, how)
+        return (_without_copies(fact, [key]) if distinct else fact).join(dim, key, how)
     salts = _salt_values(key, list(hot), spread or shuffle_partitions(fact))
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = fact.withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
+    if distinct:
+        salted_fact = _without_copies(salted_fact, [key, "_salt"])
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
+def _without_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct rows, shuffled and sorted by `keys` as a join on them needs it.
+
+    Sorted rows have their copies next to them; ``distinct`` would also hold every row in a hash table.
+    """
+    equal = Window.partitionBy(*keys, *[c for c in rows.columns if c not in keys]).orderBy(*keys)
+    numbered = rows.repartition(*keys).withColumn("_copy", F.row_number().over(equal))
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
+
+
 def _salt_values(key: str, hot: list, spread: int) -> Column:
     """How many salt values a row's key has: `spread` for the first hot key, half as many from the second, a quarter from the fourth."""
     salts = F.when(F.col(key) == hot[0], spread)

@@ -97,7 +97,8 @@ def employee_visit_anomalies_by_source_type(
     the middle two. Visits to unknown locations or sources are left out.
     """
     columns = ("assigned_employee_id", "time_in_queue")
-    visits = locate(survey, first_visits_with_sources(survey, columns), []).select(
+    # Copies go where the visits are shuffled to their locations, not in shuffles of their own.
+    visits = locate(survey, first_visits_with_sources(survey, columns, copies=True), [], distinct=True).select(
         "record_id", "assigned_employee_id", "location_id", "source_id", source_type().alias("source_type"),
         "time_in_queue",
     ).withColumn("_place", F.to_json(F.struct("location_id", "source_type"))).checkpoint(eager=True)

@@ -53,15 +53,26 @@ def with_sources(survey: Survey, visits: DataFrame, copies: bool = False) -> Dat
 def first_visits_with_sources(
     survey: Survey,
     visit_columns=("record_id", "location_id", "source_id", "visit_count", "time_in_queue", "time_of_record"),
+    copies: bool = False,
 ) -> DataFrame:
-    """Distinct first-visit records joined to their water source (unknown sources dropped)."""
-    return with_sources(survey, first_visit_records(survey, ("location_id", "source_id", *visit_columns)))
+    """Distinct first-visit records joined to their water source (unknown sources dropped).
+
+    With `copies`, visits and sources that are listed twice repeat their rows.
+    """
+    visits = first_visit_records(survey, ("location_id", "source_id", *visit_columns), copies)
+    return with_sources(survey, visits, copies)
 
 
-def locate(survey: Survey, rows: DataFrame, location_columns, how: str = "inner") -> DataFrame:
-    """Join rows to the listed location columns, splitting crowded locations off."""
+def locate(
+    survey: Survey, rows: DataFrame, location_columns, how: str = "inner", distinct: bool = False
+) -> DataFrame:
+    """Join rows to the listed location columns, splitting crowded locations off.
+
+    With `distinct`, equal rows count once.
+    """
     cols = list(dict.fromkeys(["location_id", *location_columns]))
-    return join_dimension(rows, survey.locations.select(*cols), "location_id", how, crowded_locations(survey))
+    places = survey.locations.select(*cols)
+    return join_dimension(rows, places, "location_id", how, crowded_locations(survey), distinct=distinct)
 
 
 def first_visit_locations(survey: Survey) -> DataFrame:
