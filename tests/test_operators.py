@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.test_partitioning import shuffle_partitions
 from wellspring.functions.arithmetic import rounded_percent
-from wellspring.operators.histograms import histogram_quantiles
+from wellspring.operators.histograms import histogram_medians, histogram_quantiles
 from wellspring.operators.integrity import (
     assign_ids,
     cascade_delete,
@@ -130,6 +130,13 @@ def test_histogram_quantiles_pick_the_ranked_value(spark):
     assert row["p90"] == ordered[math.ceil(0.9 * 501) - 1]
 
 
+def test_histogram_medians_take_the_mean_of_the_middle_two(spark):
+    counts = [("a", "x", 1, 2), ("a", "x", 4, 1), ("a", "x", 9, 1), ("a", "y", 7, 3), (None, "y", 5, 1), (None, "y", 6, 2)]
+    df = spark.createDataFrame(counts, "g string, h string, v int, c long")
+    medians = {(r["g"], r["h"]): r["m"] for r in histogram_medians(df, ["g", "h"], "v", "c", "m").collect()}
+    assert medians == {("a", "x"): 2.5, ("a", "y"): 7.0, (None, "y"): 6.0}
+
+
 def test_salted_join_equals_plain_join(spark):
     from wellspring.operators.joins import heavy_keys, join_dimension
 

employee_visit_anomalies_by_source_type: work out typical queues once and take medians in one pass

Symptom: The audit's largest task worked out each place's typical queue twice and went over its rows twice for every median.
Evidence: That stage read the 17 MB of queue counts three times over (52 MB) and one of its tasks used 276 MB, the most in the query.
Fix: The spreads keep the typical queue they were measured from, so it is not worked out again to join it back, and one window pass gives both sums of a median.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1279 -> 1042 s, shuffle 3.37 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 1476 -> 1040 MB; at 6 GB of input CPU 4953 -> 3863 s, shuffle 22.68 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 1594 -> 1745 MB; with hot keys, at 1 GB of input CPU 1248 -> 1006 s, shuffle 3.20 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 1275 -> 889 MB.

@@ -35,12 +35,15 @@ def histogram_quantiles(
     return ranked.groupBy(*groups).agg(*aggs)
 
 
-def histogram_medians(counts: DataFrame, group: str, value: str, count: str, name: str) -> DataFrame:
+def histogram_medians(counts: DataFrame, groups: Sequence[str], value: str, count: str, name: str) -> DataFrame:
     """Median per group from (group, value, count) rows: the mean of the middle two for an even number."""
-    by_group = Window.partitionBy(group)
-    upto = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    half = F.sum(count).over(by_group) / 2
-    ranked = counts.select(group, value, F.sum(count).over(upto).alias("_upto"), half.alias("_half"))
+    in_order = Window.partitionBy(*groups).orderBy(value)
+    upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # Both sums share one order, so one pass over the rows gives them.
+    all_rows = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counts.select(
+        *groups, value, F.sum(count).over(upto).alias("_upto"), (F.sum(count).over(all_rows) / 2).alias("_half")
+    )
     lower = F.min(F.when(F.col("_upto") >= F.col("_half"), F.col(value)))
     upper = F.min(F.when(F.col("_upto") > F.col("_half"), F.col(value)))
-    return ranked.groupBy(group).agg(((lower + upper) / 2).alias(name))
+    return ranked.groupBy(*groups).agg(((lower + upper) / 2).alias(name))

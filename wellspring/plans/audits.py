@@ -104,10 +104,12 @@ def employee_visit_anomalies_by_source_type(
     ).withColumn("_place", F.to_json(F.struct("location_id", "source_type"))).checkpoint(eager=True)
     timed = visits.where(F.col("time_in_queue").isNotNull())
     counts = timed.groupBy("_place", "time_in_queue").agg(F.count(F.lit(1)).alias("_n"))
-    typical = histogram_medians(counts, "_place", "time_in_queue", "_n", "typical_queue")
+    typical = histogram_medians(counts, ["_place"], "time_in_queue", "_n", "typical_queue")
     distance = F.abs(F.col("time_in_queue") - F.col("typical_queue"))
-    distances = counts.join(typical, "_place").groupBy("_place", distance.alias("_distance")).agg(F.sum("_n").alias("_n"))
-    norms = typical.join(histogram_medians(distances, "_place", "_distance", "_n", "spread"), "_place")
+    # A place has one typical queue; grouped by both, the spreads need no join to bring it back.
+    place = ["_place", "typical_queue"]
+    distances = counts.join(typical, "_place").groupBy(*place, distance.alias("_distance")).agg(F.sum("_n").alias("_n"))
+    norms = histogram_medians(distances, place, "_distance", "_n", "spread")
     flagged = join_dimension(timed, norms, "_place", "inner", heavy_keys(timed, "_place")).where(
         (distance > min_minutes) & (distance > F.col("spread") * spread_factor)
     ).checkpoint(eager=True)
